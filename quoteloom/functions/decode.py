@@ -60,7 +60,7 @@ def decode_pairs(line: Column) -> Column:
 def last_tag_value(pairs: Column, tag: str) -> Column:
     """Value of the last pair whose tag equals ``tag`` (null if absent)."""
     hits = F.filter(pairs, lambda p: p["tag"] == F.lit(tag))
-    return F.element_at(hits, -1)["value"]
+    return F.try_element_at(hits, F.lit(-1))["value"]
 
 
 def tag_map(pairs: Column) -> Column:

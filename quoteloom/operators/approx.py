@@ -42,19 +42,6 @@ def approx_quantiles(
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters: dict[str, int] = {}
-    for pdf in batches:
-        for item, n in pdf["item"].value_counts(dropna=True).items():
-            counters[item] = counters.get(item, 0) + int(n)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {i: c - cut for i, c in counters.items() if c > cut}
-    yield pd.DataFrame({"item": list(counters.keys()), "count": list(counters.values())}, dtype=object).astype(
-        {"count": "int64"}
-    )
-
-
 def heavy_hitters(df: DataFrame, item: Column, k: int = 100) -> DataFrame:
     """Misra-Gries estimates (``item``, ``est``) of the frequent items of ``item``.
 
@@ -63,8 +50,23 @@ def heavy_hitters(df: DataFrame, item: Column, k: int = 100) -> DataFrame:
     Items with estimate 0 are dropped. Estimates are never above the true
     count and at most ``N / (k + 1)`` below it.
     """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined here so that it is shipped to the Python workers by value.
+        counters: dict[str, int] = {}
+        for pdf in batches:
+            for value, n in pdf["item"].value_counts(dropna=True).items():
+                counters[value] = counters.get(value, 0) + int(n)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        yield pd.DataFrame(
+            {"item": pd.Series(list(counters.keys()), dtype=object),
+             "count": pd.Series(list(counters.values()), dtype="int64")}
+        )
+
     per_part = df.select(item.alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        lambda it: _misra_gries(it, k), "item string, count long"
+        fold, "item string, count long"
     )
     merged = per_part.groupBy("item").agg(F.sum("count").alias("count"))
     kth = merged.orderBy(F.desc("count")).limit(k + 1).agg(

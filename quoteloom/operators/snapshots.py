@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.scan import Running, chunk_of, running_extrema
 
-ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
+def one_minute() -> Column:
+    """A one-minute interval literal."""
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def first_visible_boundary(arrival_ts: Column) -> Column:
     """The first whole minute strictly after ``arrival_ts``."""
-    return F.date_trunc("minute", arrival_ts) + ONE_MINUTE
+    return F.date_trunc("minute", arrival_ts) + one_minute()
 
 
 def default_until(lines: DataFrame) -> Column:
@@ -45,12 +47,12 @@ def minute_snapshots(
         .agg(F.max(F.struct(*rest)).alias("__r"))
     )
     nxt = F.lead("__from").over(Window.partitionBy(*keys).orderBy("__from"))
-    spans = last.withColumn("__to", F.coalesce(nxt - ONE_MINUTE, until)).where(
+    spans = last.withColumn("__to", F.coalesce(nxt - one_minute(), until)).where(
         F.col("__from") <= F.least(F.col("__to"), until)
     )
     exploded = spans.select(
         F.explode(
-            F.sequence("__from", F.least(F.col("__to"), until), ONE_MINUTE)
+            F.sequence("__from", F.least(F.col("__to"), until), one_minute())
         ).alias("snapshot_ts"),
         *keys,
         "__r",

@@ -128,7 +128,7 @@ def boundary_table(raw: DataFrame, until) -> DataFrame:
     """Every boundary minute from the first after the first arrival through ``until``."""
     first = raw.agg(snapshot_ops.first_visible_boundary(F.min("arrival_ts")).alias("__first"))
     return first.select(
-        F.explode(F.sequence("__first", until, snapshot_ops.ONE_MINUTE)).alias("snapshot_ts")
+        F.explode(F.sequence("__first", until, snapshot_ops.one_minute())).alias("snapshot_ts")
     )
 
 

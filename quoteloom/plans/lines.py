@@ -162,3 +162,73 @@ def late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid quotes with the late flag (for analyses of lateness)."""
     return flag_late(mid_prices(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB), stating what the queries above return -------------
+
+VALIDATE_QUOTES_SQL = pipeline.with_classified(
+    "SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask FROM valid"
+)
+MID_PRICES_SQL = pipeline.with_classified("SELECT * FROM valid")
+DROP_LATE_QUOTES_SQL = pipeline.with_classified("SELECT * FROM accepted")
+REJECT_REASONS_SQL = pipeline.with_classified(
+    """
+    SELECT feed, seq, arrival_ts, reason FROM classified WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT feed, seq, arrival_ts, 'late' FROM flagged WHERE late
+    """
+)
+OHLC_BARS_SQL = pipeline.with_classified(
+    """
+    SELECT date_trunc('minute', ts) AS minute, instrument, tenor,
+           CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close
+    FROM accepted GROUP BY ALL
+    """
+)
+RUNNING_OHLC_SELECT = """
+    SELECT seq, arrival_ts, ts, date_trunc('minute', ts) AS minute, instrument, tenor,
+           CAST(first(mid) OVER w AS DECIMAL(21, 9)) AS open, CAST(max(mid) OVER w AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) OVER w AS DECIMAL(21, 9)) AS low, mid AS close
+    FROM accepted
+    WINDOW w AS (PARTITION BY instrument, tenor, date_trunc('minute', ts) ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+TENOR_CURVE_SELECT = """
+    SELECT seq, arrival_ts, ts, date_trunc('minute', ts) AS minute, instrument,
+           CAST(coalesce(last(CASE WHEN tenor = 'SPOT' THEN mid END IGNORE NULLS) OVER w, 0) AS DECIMAL(21, 9)) AS spot,
+           CAST(coalesce(last(CASE WHEN tenor = '1M' THEN mid END IGNORE NULLS) OVER w, 0) AS DECIMAL(21, 9)) AS m1,
+           CAST(coalesce(last(CASE WHEN tenor = '2M' THEN mid END IGNORE NULLS) OVER w, 0) AS DECIMAL(21, 9)) AS m2,
+           CAST(coalesce(last(CASE WHEN tenor = '3M' THEN mid END IGNORE NULLS) OVER w, 0) AS DECIMAL(21, 9)) AS m3,
+           CAST(coalesce(last(CASE WHEN tenor = '1Y' THEN mid END IGNORE NULLS) OVER w, 0) AS DECIMAL(21, 9)) AS y1
+    FROM accepted
+    WINDOW w AS (PARTITION BY instrument ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+RUNNING_OHLC_SQL = pipeline.with_classified(RUNNING_OHLC_SELECT)
+TENOR_CURVE_SQL = pipeline.with_classified(TENOR_CURVE_SELECT)
+LATEST_BARS_SQL = pipeline.with_classified(
+    f"SELECT * FROM ({RUNNING_OHLC_SELECT}) "
+    "QUALIFY row_number() OVER (PARTITION BY instrument, tenor ORDER BY seq DESC) = 1"
+)
+LATEST_CURVES_SQL = pipeline.with_classified(
+    f"SELECT * FROM ({TENOR_CURVE_SELECT}) QUALIFY row_number() OVER (PARTITION BY instrument ORDER BY seq DESC) = 1"
+)
+_BOUNDARIES = """
+    boundaries AS (
+      SELECT unnest(generate_series(date_trunc('minute', min(arrival_ts)) + INTERVAL 1 MINUTE,
+                                    date_trunc('minute', max(arrival_ts)) + INTERVAL 1 MINUTE,
+                                    INTERVAL 1 MINUTE)) AS snapshot_ts
+      FROM lines
+    )"""
+BAR_SNAPSHOTS_SQL = pipeline.with_classified(
+    f""", updates AS ({RUNNING_OHLC_SELECT}), {_BOUNDARIES}
+    SELECT b.snapshot_ts, u.* FROM boundaries b JOIN updates u ON u.arrival_ts < b.snapshot_ts
+    QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument, u.tenor ORDER BY u.seq DESC) = 1
+    """
+)
+CURVE_SNAPSHOTS_SQL = pipeline.with_classified(
+    f""", updates AS ({TENOR_CURVE_SELECT}), {_BOUNDARIES}
+    SELECT b.snapshot_ts, u.* FROM boundaries b JOIN updates u ON u.arrival_ts < b.snapshot_ts
+    QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument ORDER BY u.seq DESC) = 1
+    """
+)

@@ -127,3 +127,76 @@ def conflated_classified(
         )
     )
     return packets, classified, undecodable
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------
+#
+# The same classification written independently in DuckDB SQL over a view
+# named fix_lines; tests compare the Spark jobs with it. It states what the
+# jobs return, not how they run.
+
+CLASSIFIED_LINES_SQL = r"""
+lines AS (
+  SELECT DISTINCT feed, seq, timezone('UTC', arrival_ts) AS arrival_ts, line FROM fix_lines
+),
+nonblank AS (
+  SELECT *, regexp_full_match(rtrim(line, ' '), '[^ ]*=[^ =][^ ]*( [^ ]*=[^ =][^ ]*)*') AS decodable
+  FROM lines WHERE NOT regexp_full_match(line, ' +')
+),
+tokens AS (
+  SELECT seq, unnest(string_split(rtrim(line, ' '), ' ')) AS tok,
+         unnest(range(len(string_split(rtrim(line, ' '), ' ')))) AS pos
+  FROM nonblank WHERE decodable
+),
+last_values AS (
+  SELECT seq, split_part(tok, '=', 1) AS tag, arg_max(split_part(tok, '=', 2), pos) AS value
+  FROM tokens GROUP BY seq, split_part(tok, '=', 1)
+),
+tag_texts AS (
+  SELECT seq,
+         max(CASE WHEN tag = '52' THEN value END) AS ts_text,
+         max(CASE WHEN tag = 'A55' THEN value END) AS instrument,
+         max(CASE WHEN tag = 'A911' THEN value END) AS tenor,
+         max(CASE WHEN tag = 'A188_0' THEN value END) AS bid_text,
+         max(CASE WHEN tag = 'A190_0' THEN value END) AS ask_text
+  FROM last_values GROUP BY seq
+),
+typed AS (
+  SELECT n.feed, n.seq, n.arrival_ts, n.decodable, t.instrument, t.tenor, t.ts_text, t.bid_text, t.ask_text,
+         CASE WHEN regexp_full_match(t.ts_text, '[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+              THEN try_strptime(t.ts_text, '%Y%m%d-%H:%M:%S.%g') END AS ts,
+         CASE WHEN regexp_full_match(t.bid_text, '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(round(TRY_CAST(regexp_extract(t.bid_text, '^([+-]?[0-9]+(\.[0-9]{0,9})?)', 1)
+                                  AS DECIMAL(38, 9)), 8) AS DECIMAL(18, 8)) END AS bid,
+         CASE WHEN regexp_full_match(t.ask_text, '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(round(TRY_CAST(regexp_extract(t.ask_text, '^([+-]?[0-9]+(\.[0-9]{0,9})?)', 1)
+                                  AS DECIMAL(38, 9)), 8) AS DECIMAL(18, 8)) END AS ask
+  FROM nonblank n LEFT JOIN tag_texts t USING (seq)
+),
+classified AS (
+  SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask,
+         CASE WHEN NOT decodable THEN 'undecodable'
+              WHEN tenor IS NULL OR tenor NOT IN ('SPOT', '1M', '2M', '3M', '1Y') THEN 'bad_tenor'
+              WHEN ts IS NULL THEN 'bad_date'
+              WHEN instrument IS NULL OR bid_text IS NULL OR ask_text IS NULL THEN 'incomplete'
+              WHEN bid IS NULL OR ask IS NULL THEN 'bad_price' END AS reason
+  FROM typed
+),
+valid AS (
+  SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask,
+         CAST((bid + ask) * 0.5 AS DECIMAL(21, 9)) AS mid
+  FROM classified WHERE reason IS NULL
+),
+flagged AS (
+  SELECT *, ts < max(ts) OVER (PARTITION BY instrument, tenor ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS late
+  FROM valid
+),
+accepted AS (
+  SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask, mid FROM flagged WHERE NOT late
+)"""
+
+
+def with_classified(select: str) -> str:
+    """A full DuckDB query: the classification CTEs followed by ``select``."""
+    return "WITH " + CLASSIFIED_LINES_SQL.strip() + "\n" + select.strip()
