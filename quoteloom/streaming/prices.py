@@ -1,0 +1,90 @@
+"""Continuous price updates with keyed state carried across micro-batches.
+
+Analytic windows are not allowed on streams, and the late rule is per key
+and per row (not a watermark), so the late rule, the running bar and the
+tenor curve run as one ``applyInPandasWithState`` keyed by instrument. The
+state of an instrument is, per tenor, its latest accepted event time, the
+current minute's open/high/low and the last close; the curve follows from
+the closes. The state is checkpointed with the query, so a restart resumes
+where it stopped. A replayed seq is recognised because seqs of one
+instrument only grow: anything at or below the last seen seq is a copy.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from quoteloom.operators.quotes import QUOTE_COLUMNS, TENOR_COLUMNS, mid_prices
+
+UPDATE_SCHEMA = (
+    "seq long, feed string, arrival_ts timestamp, ts timestamp, instrument string, tenor string, late boolean, "
+    "open decimal(21,9), high decimal(21,9), low decimal(21,9), close decimal(21,9), "
+    "spot decimal(21,9), m1 decimal(21,9), m2 decimal(21,9), m3 decimal(21,9), y1 decimal(21,9)"
+)
+STATE_SCHEMA = "state string"
+UPDATE_COLUMNS = [
+    "seq", "arrival_ts", "ts", "minute", "instrument", "tenor", "late",
+    "open", "high", "low", "close", "spot", "m1", "m2", "m3", "y1", "feed",
+]
+
+
+def price_updates(valid_quotes: DataFrame) -> DataFrame:
+    """Streaming (or batch) valid quotes -> one update row per quote, late or accepted.
+
+    Output columns: seq, arrival_ts, ts, minute, instrument, tenor, late, and
+    for accepted quotes the running bar (open/high/low/close) and the curve
+    (spot, m1, m2, m3, y1); a late quote has nulls there. ``feed`` comes last.
+    """
+    staged = mid_prices(valid_quotes.select(*QUOTE_COLUMNS)).withColumn("ts_ms", F.unix_millis("ts"))
+    names = [f.split()[0] for f in UPDATE_SCHEMA.split(", ")]
+
+    def fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        # The late rule, running bar and curve over one instrument's new quotes;
+        # nested so that it is shipped to the Python workers by value.
+        if state.exists:
+            saved = json.loads(state.get[0])
+        else:
+            saved = {"max_seq": None, "tenors": {}}
+        slots = saved["tenors"]
+        max_seq = saved["max_seq"]
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        batch = batch.sort_values("seq", kind="stable").drop_duplicates("seq")
+        if max_seq is not None:
+            batch = batch[batch["seq"] > max_seq]
+        rows = []
+        for q in batch.itertuples(index=False):
+            slot = slots.get(q.tenor)
+            ts_ms = int(q.ts_ms)
+            mid = Decimal(q.mid)
+            out = {"seq": q.seq, "feed": q.feed, "arrival_ts": q.arrival_ts, "ts": q.ts, "instrument": key[0], "tenor": q.tenor}
+            if slot is not None and ts_ms < slot["hi"]:
+                rows.append({**out, "late": True})
+                continue
+            minute = ts_ms - ts_ms % 60_000
+            if slot is not None and slot["minute"] == minute:
+                opened, high, low = Decimal(slot["open"]), max(Decimal(slot["high"]), mid), min(Decimal(slot["low"]), mid)
+            else:
+                opened, high, low = mid, mid, mid
+            slots[q.tenor] = {
+                "hi": ts_ms, "minute": minute, "open": str(opened), "high": str(high), "low": str(low), "close": str(mid),
+            }
+            curve = {
+                col: Decimal(slots[t]["close"]) if t in slots else Decimal(0) for t, col in TENOR_COLUMNS.items()
+            }
+            rows.append({**out, "late": False, "open": opened, "high": high, "low": low, "close": mid, **curve})
+        if len(batch):
+            max_seq = int(batch["seq"].max())
+        state.update((json.dumps({"max_seq": max_seq, "tenors": slots}),))
+        yield pd.DataFrame(rows, columns=names)
+
+    updates = staged.select("seq", "feed", "arrival_ts", "ts", "instrument", "tenor", "mid", "ts_ms").groupBy(
+        "instrument"
+    ).applyInPandasWithState(fold, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return updates.withColumn("minute", F.date_trunc("minute", "ts")).select(*UPDATE_COLUMNS)
