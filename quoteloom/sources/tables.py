@@ -84,14 +84,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster.
+
+    A table stored as a few large row groups scans in a few tasks, and the
+    per-line decoding after it would run on a few cores only. Such scans are
+    redistributed round-robin; a scan of many files or row groups (the
+    normal case at scale) is left as it is, with no extra shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_fix_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw captured feed lines: feed, seq, arrival_ts, line (replayed copies included)."""
-    return read_table(spark, data_dir, "fix_lines")
+    return spread_narrow_scan(spark, read_table(spark, data_dir, "fix_lines"))
 
 
 def read_quote_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ECN quotes (replayed copies included)."""
-    return read_table(spark, data_dir, "quote_ticks")
+    return spread_narrow_scan(spark, read_table(spark, data_dir, "quote_ticks"))
 
 
 def distinct_by_seq(df: DataFrame) -> DataFrame:
