@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.late import flag_late
-from quoteloom.operators.quotes import QUOTE_COLUMNS, mid_prices
+from quoteloom.operators.packets import conflate_packets, decode_messages
+from quoteloom.operators.quotes import QUOTE_COLUMNS, mid_prices, typed_packets
 from quoteloom.operators.reference import bounded_broadcast
 from quoteloom.plans import pipeline
 from quoteloom.plans.storage import new_output_dir
@@ -36,19 +37,37 @@ def conflated_rejects(raw: DataFrame, interval: str = "1 second", bucket: Column
     return undecodable.unionByName(invalid).unionByName(pipeline.late_rejects(flag_late(valid)))
 
 
+def packet_outcomes(packets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(classified packets, valid packets with mid and late flag) of stored packets."""
+    classified = pipeline.classify_typed(typed_packets(packets))
+    valid = mid_prices(classified.where(F.col("reason").isNull()).select(*QUOTE_COLUMNS))
+    return classified, flag_late(valid)
+
+
+def _packet_job(spark: SparkSession, raw: DataFrame, out: str, bucket: Column | None = None) -> DataFrame:
+    """Store packets once, then cut rejects and bars from the stored packets."""
+    decoded = decode_messages(raw)
+    conflate_packets(decoded, "1 second", bucket).write.mode("overwrite").parquet(f"{out}/packets")
+    packets = spark.read.parquet(f"{out}/packets")
+    classified, flagged = packet_outcomes(packets)
+    _, _, undecodable = pipeline.conflated_classified(raw, "1 second", bucket)
+    rejects = (
+        undecodable.unionByName(classified.where(F.col("reason").isNotNull()).select(*pipeline.REJECT_COLUMNS))
+        .unionByName(pipeline.late_rejects(flagged))
+    )
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    bar_ops.ohlc_bars(flagged.where(~F.col("late"))).write.mode("overwrite").parquet(f"{out}/bars")
+    return spark.read.parquet(f"{out}/bars")
+
+
 def conflated_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflate each feed per arrival second, then build one-minute bars.
 
-    Writes the packets (with their seq), the dead-letter rows and the bars.
+    Writes the packets (with their seq), the dead-letter rows and the bars;
+    the packets are stored once and both later outputs are read from them.
     """
     out = new_output_dir(spark, "conflated_minute_bars")
-    raw = read_fix_lines(spark, data_dir)
-    packets, _, flagged = conflated_outcomes(raw)
-    packets.write.mode("overwrite").parquet(f"{out}/packets")
-    conflated_rejects(raw).write.mode("overwrite").parquet(f"{out}/rejects")
-    accepted = flagged.where(~F.col("late"))
-    bar_ops.ohlc_bars(accepted).write.mode("overwrite").parquet(f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars")
+    return _packet_job(spark, read_fix_lines(spark, data_dir), out)
 
 
 def conflated_reject_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +96,4 @@ def configured_conflation_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars with each feed conflated by its configured interval; writes rejects."""
     out = new_output_dir(spark, "configured_conflation")
     raw = configured_buckets(read_fix_lines(spark, data_dir), read_table(spark, data_dir, "feeds"))
-    bucket = F.col("__bucket")
-    _, _, flagged = conflated_outcomes(raw, bucket=bucket)
-    conflated_rejects(raw, bucket=bucket).write.mode("overwrite").parquet(f"{out}/rejects")
-    bar_ops.ohlc_bars(flagged.where(~F.col("late"))).write.mode("overwrite").parquet(f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars")
-
+    return _packet_job(spark, raw, out, F.col("__bucket"))
