@@ -339,3 +339,32 @@ def implied_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_flags_with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid quotes with late flag and the key's running max event time."""
     return flag_late(L.mid_prices(spark, data_dir))
+
+
+# Reference SQL (DuckDB), stating what some of the queries above return ----
+
+QUOTE_COUNTS_PER_MINUTE_SQL = pipeline.with_classified(
+    """
+    SELECT instrument, tenor, date_trunc('minute', ts) AS minute, count(*) AS quotes,
+           count(DISTINCT feed) AS feeds
+    FROM accepted GROUP BY ALL
+    """
+)
+SPREAD_STATS_SQL = pipeline.with_classified(
+    """
+    SELECT instrument, tenor, count(*) AS quotes,
+           CAST(min(ask - bid) AS DECIMAL(19, 8)) AS min_spread, CAST(max(ask - bid) AS DECIMAL(19, 8)) AS max_spread,
+           avg(CAST(ask - bid AS DOUBLE)) AS avg_spread,
+           count(*) FILTER (WHERE ask < bid) AS crossed, count(*) FILTER (WHERE ask = bid) AS locked
+    FROM accepted GROUP BY ALL
+    """
+)
+FIVE_MINUTE_BARS_SQL = pipeline.with_classified(
+    """
+    SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, instrument, tenor,
+           CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close,
+           count(*) AS quotes
+    FROM accepted GROUP BY ALL
+    """
+)
