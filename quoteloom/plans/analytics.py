@@ -368,3 +368,21 @@ FIVE_MINUTE_BARS_SQL = pipeline.with_classified(
     FROM accepted GROUP BY ALL
     """
 )
+
+
+def next_minute_mid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: next-minute close forecast from a ridge AR(1) on bar returns, with held-out errors.
+
+    The model is fitted on each key's earliest 70% of one-minute bars and
+    scored on the rest against the no-change forecast (last close).
+    """
+    from quoteloom.operators.models import fit_next_minute
+
+    return fit_next_minute(L.ohlc_bars(spark, data_dir))
+
+
+def quote_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted quotes with unusual mid moves, spreads or latencies for their key."""
+    from quoteloom.operators.models import anomaly_flags
+
+    return anomaly_flags(L.accepted(spark, data_dir))
