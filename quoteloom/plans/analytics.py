@@ -18,6 +18,10 @@ from quoteloom.plans import pipeline
 from quoteloom.plans.ticks import valid_ticks
 from quoteloom.sources.tables import distinct_by_seq, read_fix_lines, read_quote_ticks, read_table
 
+# Request instruments match curve instruments ignoring ASCII case only.
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
 
 def five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """OHLC bars over tumbling five-minute windows aligned to the hour."""
@@ -228,7 +232,7 @@ def snapshot_requests_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     wildcard = F.lit("\u0000*")
 
     def norm(c):
-        return F.lower(F.btrim(c, F.lit(" ")))
+        return F.translate(F.btrim(c, F.lit(" ")), ASCII_UPPER, ASCII_LOWER)
 
     names = curves.select("instrument").distinct()
     name_keys = names.select(
@@ -386,3 +390,215 @@ def quote_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     from quoteloom.operators.models import anomaly_flags
 
     return anomaly_flags(L.accepted(spark, data_dir))
+
+_BARS = """
+    bars AS (
+      SELECT date_trunc('minute', ts) AS minute, instrument, tenor,
+             CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+             CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close
+      FROM accepted GROUP BY ALL
+    )"""
+
+DAILY_BARS_SQL = pipeline.with_classified(
+    """
+    SELECT CAST(ts AS DATE) AS date, instrument, tenor,
+           CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close,
+           count(*) AS quotes, count(DISTINCT date_trunc('minute', ts)) AS minutes
+    FROM accepted GROUP BY ALL
+    """
+)
+SLIDING_BARS_SQL = pipeline.with_classified(
+    """
+    SELECT window_start, instrument, tenor,
+           CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close,
+           count(*) AS quotes
+    FROM (SELECT *, date_trunc('minute', ts) - to_minutes(k) AS window_start
+          FROM accepted, range(5) r(k))
+    GROUP BY ALL
+    """
+)
+MISSING_MINUTES_SQL = pipeline.with_classified(
+    f""", {_BARS.strip()},
+    spans AS (SELECT instrument, tenor, min(minute) AS lo, max(minute) AS hi FROM bars GROUP BY ALL),
+    every AS (
+      SELECT instrument, tenor, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM spans
+    )
+    SELECT e.instrument, e.tenor, e.minute FROM every e
+    ANTI JOIN bars b ON b.instrument = e.instrument AND b.tenor = e.tenor AND b.minute = e.minute
+    """
+)
+BAR_RETURNS_SQL = pipeline.with_classified(
+    f""", {_BARS.strip()}
+    SELECT instrument, tenor, minute, prev_minute, CAST(close - prev_close AS DECIMAL(22, 9)) AS change,
+           CASE WHEN prev_close <> 0 THEN CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 END AS ret
+    FROM (SELECT *, lag(minute) OVER w AS prev_minute, lag(close) OVER w AS prev_close FROM bars
+          WINDOW w AS (PARTITION BY instrument, tenor ORDER BY minute))
+    WHERE prev_minute IS NOT NULL
+    """
+)
+CROSSED_QUOTES_SQL = pipeline.with_classified(
+    "SELECT feed, seq, ts, instrument, tenor, bid, ask, late FROM flagged WHERE bid > ask"
+)
+QUOTE_LATENCY_SQL = pipeline.with_classified(
+    """
+    SELECT feed, count(*) AS quotes, min(lat) AS min_ms, max(lat) AS max_ms, avg(lat) AS avg_ms,
+           count(*) FILTER (WHERE lat < 0) AS ahead
+    FROM (SELECT feed, (epoch_us(arrival_ts) - epoch_us(ts)) / 1000.0 AS lat FROM valid)
+    GROUP BY feed
+    """
+)
+LATE_QUOTE_PROFILE_SQL = pipeline.with_classified(
+    """
+    SELECT instrument, tenor, count(*) AS valid, count(*) FILTER (WHERE late) AS late,
+           max(epoch_ms(ts_high) - epoch_ms(ts)) FILTER (WHERE late) AS max_lag_ms,
+           count(DISTINCT feed) FILTER (WHERE late) AS late_feeds
+    FROM flagged GROUP BY ALL
+    """
+)
+DISTINCT_INSTRUMENTS_PER_FEED_SQL = pipeline.with_classified(
+    """
+    SELECT feed, count(DISTINCT instrument) AS instruments, count(DISTINCT (instrument, tenor)) AS keys,
+           count(*) AS quotes
+    FROM valid GROUP BY feed
+    """
+)
+TOP_INSTRUMENTS_SQL = pipeline.with_classified(
+    """
+    SELECT CAST(rank AS INTEGER) AS rank, instrument, quotes, quotes / total AS share
+    FROM (SELECT instrument, count(*) AS quotes, sum(count(*)) OVER () AS total,
+                 row_number() OVER (ORDER BY count(*) DESC, instrument) AS rank
+          FROM accepted GROUP BY instrument)
+    WHERE rank <= 10
+    """
+)
+MID_JUMPS_SQL = pipeline.with_classified(
+    """
+    SELECT seq, instrument, tenor, ts, mid, prev_mid,
+           CAST(mid AS DOUBLE) / CAST(prev_mid AS DOUBLE) - 1 AS jump
+    FROM (SELECT *, lag(mid) OVER (PARTITION BY instrument, tenor ORDER BY seq) AS prev_mid FROM accepted)
+    WHERE prev_mid IS NOT NULL AND prev_mid <> 0 AND abs(mid - prev_mid) > abs(prev_mid) * 0.01
+    """
+)
+TIME_WEIGHTED_MID_SQL = pipeline.with_classified(
+    """
+    SELECT instrument, tenor, minute, sum(CAST(mid AS DOUBLE) * w) / sum(w) AS twap, sum(w) AS span_ms
+    FROM (SELECT instrument, tenor, minute, mid,
+                 (epoch_us(least(coalesce(next_ts, minute + INTERVAL 1 MINUTE), minute + INTERVAL 1 MINUTE))
+                  - epoch_us(ts)) // 1000 AS w
+          FROM (SELECT *, date_trunc('minute', ts) AS minute,
+                       lead(ts) OVER (PARTITION BY instrument, tenor, date_trunc('minute', ts) ORDER BY seq) AS next_ts
+                FROM accepted))
+    GROUP BY ALL
+    """
+)
+BEST_QUOTE_PER_SECOND_SQL = pipeline.with_classified(
+    """
+    , latest AS (
+      SELECT instrument, tenor, date_trunc('second', arrival_ts) AS second, feed,
+             arg_max(bid, seq) AS bid, arg_max(ask, seq) AS ask
+      FROM accepted GROUP BY ALL
+    ), best AS (
+      SELECT instrument, tenor, second, max(bid) AS best_bid, min(ask) AS best_ask, count(*) AS feeds
+      FROM latest GROUP BY ALL
+    )
+    SELECT b.instrument, b.tenor, b.second, b.best_bid,
+           (SELECT min(l.feed) FROM latest l WHERE l.instrument = b.instrument AND l.tenor = b.tenor
+              AND l.second = b.second AND l.bid = b.best_bid) AS bid_feed,
+           b.best_ask,
+           (SELECT min(l.feed) FROM latest l WHERE l.instrument = b.instrument AND l.tenor = b.tenor
+              AND l.second = b.second AND l.ask = b.best_ask) AS ask_feed,
+           b.feeds, b.best_bid > b.best_ask AS crossed
+    FROM best b
+    """
+)
+QUOTE_SESSIONS_SQL = pipeline.with_classified(
+    """
+    SELECT instrument, tenor, min(ts) AS session_start, max(ts) + INTERVAL 30 SECOND AS session_end,
+           count(*) AS quotes, CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS first_mid,
+           CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS last_mid
+    FROM (SELECT *, sum(CASE WHEN gap THEN 1 ELSE 0 END) OVER (PARTITION BY instrument, tenor ORDER BY ts, seq
+                                                              ROWS UNBOUNDED PRECEDING) AS session
+          FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY instrument, tenor ORDER BY ts, seq)
+                          >= INTERVAL 30 SECOND AS gap
+                FROM accepted))
+    GROUP BY instrument, tenor, session
+    """
+)
+UNKNOWN_INSTRUMENTS_SQL = pipeline.with_classified(
+    """
+    SELECT instrument, feed, count(*) AS quotes, min(seq) AS first_seq
+    FROM accepted a WHERE NOT EXISTS (SELECT 1 FROM instruments i WHERE i.instrument = a.instrument)
+    GROUP BY ALL
+    """
+)
+BARS_WITH_REFERENCE_SQL = pipeline.with_classified(
+    f""", {_BARS.strip()}
+    SELECT b.*, i.base_ccy, i.quote_ccy, i.status, coalesce(list_contains(i.tenors, b.tenor), false) AS listed_tenor
+    FROM bars b JOIN instruments i ON i.instrument = b.instrument
+    """
+)
+FORWARD_POINTS_SQL = pipeline.with_classified(
+    f""", curves AS ({L.TENOR_CURVE_SELECT})
+    SELECT seq, ts, instrument, spot,
+           CASE WHEN m1 <> 0 THEN CAST(m1 - spot AS DECIMAL(22, 9)) END AS fp_1m,
+           CASE WHEN m2 <> 0 THEN CAST(m2 - spot AS DECIMAL(22, 9)) END AS fp_2m,
+           CASE WHEN m3 <> 0 THEN CAST(m3 - spot AS DECIMAL(22, 9)) END AS fp_3m,
+           CASE WHEN y1 <> 0 THEN CAST(y1 - spot AS DECIMAL(22, 9)) END AS fp_1y
+    FROM curves WHERE spot <> 0
+    """
+)
+FEED_GAPS_SQL = pipeline.with_classified(
+    """
+    SELECT feed, prev AS gap_start, arrival_ts AS gap_end, (epoch_us(arrival_ts) - epoch_us(prev)) // 1000 AS gap_ms
+    FROM (SELECT feed, arrival_ts, lag(arrival_ts) OVER (PARTITION BY feed ORDER BY seq) AS prev FROM lines)
+    WHERE epoch_us(arrival_ts) - epoch_us(prev) >= 30000000
+    """
+)
+DUPLICATE_ROWS_SQL = """
+SELECT 'lines' AS source, seq, max(feed) AS feed, max(timezone('UTC', arrival_ts)) AS arrival_ts, count(*) AS copies
+FROM fix_lines GROUP BY seq HAVING count(*) > 1
+UNION ALL
+SELECT 'ticks', seq, max(feed), max(timezone('UTC', arrival_ts)), count(*)
+FROM quote_ticks GROUP BY seq HAVING count(*) > 1
+"""
+TAG_FREQUENCY_SQL = pipeline.with_classified(
+    """
+    SELECT tag, count(*) AS lines, sum(n) AS occurrences, count(*) FILTER (WHERE n > 1) AS repeated
+    FROM (SELECT seq, split_part(tok, '=', 1) AS tag, count(*) AS n FROM tokens GROUP BY ALL)
+    GROUP BY tag
+    """
+)
+UNREGISTERED_FEED_LINES_SQL = pipeline.with_classified(
+    """
+    SELECT r.feed, CASE WHEN f.feed IS NULL THEN 'unregistered' ELSE 'inactive' END AS status,
+           count(*) AS rows, min(r.arrival_ts) AS first_arrival, max(r.arrival_ts) AS last_arrival
+    FROM (SELECT feed, seq, arrival_ts FROM lines UNION SELECT feed, seq, arrival_ts FROM ticks) r
+    LEFT JOIN feeds f ON f.feed = r.feed
+    WHERE f.feed IS NULL OR NOT f.active
+    GROUP BY ALL
+    """
+)
+SOURCE_OVERLAP_SQL = pipeline.with_classified(
+    """
+    SELECT coalesce(l.instrument, t.instrument) AS instrument,
+           CASE WHEN l.n > 0 AND t.n > 0 THEN 'both' WHEN l.n > 0 THEN 'lines_only' ELSE 'ticks_only' END AS side,
+           coalesce(l.n, 0) AS line_quotes, coalesce(t.n, 0) AS tick_quotes
+    FROM (SELECT instrument, count(*) AS n FROM valid GROUP BY instrument) l
+    FULL OUTER JOIN (SELECT instrument, count(*) AS n FROM tick_valid GROUP BY instrument) t
+      ON l.instrument = t.instrument
+    """
+)
+SNAPSHOT_REQUESTS_ASOF_SQL = pipeline.with_classified(
+    f""", curves AS ({L.TENOR_CURVE_SELECT})
+    SELECT r.request_id, r.desk, timezone('UTC', r.requested_ts) AS requested_ts, c.instrument, c.seq, c.ts,
+           c.spot, c.m1, c.m2, c.m3, c.y1
+    FROM snapshot_requests r JOIN curves c
+      ON (r.instrument IS NULL
+          OR translate(trim(r.instrument, ' '), '{ASCII_UPPER}', '{ASCII_LOWER}')
+             = translate(trim(c.instrument, ' '), '{ASCII_UPPER}', '{ASCII_LOWER}'))
+     AND c.arrival_ts < timezone('UTC', r.requested_ts)
+    QUALIFY row_number() OVER (PARTITION BY r.request_id, c.instrument ORDER BY c.seq DESC) = 1
+    """
+)

@@ -188,12 +188,37 @@ valid AS (
   FROM classified WHERE reason IS NULL
 ),
 flagged AS (
-  SELECT *, ts < max(ts) OVER (PARTITION BY instrument, tenor ORDER BY seq
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS late
-  FROM valid
+  SELECT *, ts < ts_high AS late
+  FROM (SELECT *, max(ts) OVER (PARTITION BY instrument, tenor ORDER BY seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts_high
+        FROM valid)
 ),
 accepted AS (
   SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask, mid FROM flagged WHERE NOT late
+),
+ticks AS (
+  SELECT DISTINCT feed, seq, timezone('UTC', arrival_ts) AS arrival_ts, timezone('UTC', ts) AS ts,
+         instrument, tenor, bid, ask
+  FROM quote_ticks
+),
+tick_classified AS (
+  SELECT *, CASE WHEN tenor IS NULL OR tenor NOT IN ('SPOT', '1M', '2M', '3M', '1Y') THEN 'bad_tenor'
+                 WHEN ts IS NULL THEN 'bad_date'
+                 WHEN instrument IS NULL OR bid IS NULL OR ask IS NULL THEN 'incomplete' END AS reason
+  FROM ticks
+),
+tick_valid AS (
+  SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask,
+         CAST((bid + ask) * 0.5 AS DECIMAL(21, 9)) AS mid
+  FROM tick_classified WHERE reason IS NULL
+),
+tick_flagged AS (
+  SELECT *, ts < max(ts) OVER (PARTITION BY instrument, tenor ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS late
+  FROM tick_valid
+),
+tick_accepted AS (
+  SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask, mid FROM tick_flagged WHERE NOT late
 )"""
 
 
