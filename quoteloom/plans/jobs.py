@@ -170,3 +170,27 @@ def write_boundary_reports(lines: DataFrame, boundaries: DataFrame, path: str) -
 def latest_state_of(bar_updates: DataFrame) -> DataFrame:
     """Latest running bar per key of a bar-update table."""
     return latest_ops.latest_bars(bar_updates)
+
+
+# Reference SQL (DuckDB), stating what the jobs above return ----------------
+
+REJECT_COUNTS_SQL = pipeline.with_classified(
+    """
+    SELECT feed, reason, count(*) AS count FROM (
+      SELECT feed, reason FROM classified WHERE reason IS NOT NULL
+      UNION ALL SELECT feed, 'late' FROM flagged WHERE late
+    ) GROUP BY ALL
+    """
+)
+REJECT_ROLLUP_SQL = pipeline.with_classified(
+    """
+    , r AS (
+      SELECT feed, reason FROM classified WHERE reason IS NOT NULL
+      UNION ALL SELECT feed, 'late' FROM flagged WHERE late
+    )
+    SELECT 'feed_reason' AS level, feed, reason, count(*) AS count FROM r GROUP BY feed, reason
+    UNION ALL SELECT 'reason', NULL, reason, count(*) FROM r GROUP BY reason
+    UNION ALL SELECT 'all', NULL, NULL, count(*) FROM r
+    """
+)
+QUOTE_STORE_SQL = pipeline.with_classified("SELECT *, CAST(ts AS DATE) AS date FROM accepted")

@@ -232,3 +232,20 @@ CURVE_SNAPSHOTS_SQL = pipeline.with_classified(
     QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument ORDER BY u.seq DESC) = 1
     """
 )
+MESSAGE_TAG_PAIRS_SQL = pipeline.with_classified(
+    """
+    SELECT t.seq, l.feed, CAST(t.pos AS INTEGER) AS pos, split_part(t.tok, '=', 1) AS tag,
+           split_part(t.tok, '=', 2) AS value
+    FROM tokens t JOIN lines l USING (seq)
+    """
+)
+EXTRACT_QUOTES_SQL = pipeline.with_classified(
+    "SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask FROM typed WHERE decodable"
+)
+PRICE_UPDATES_SQL = pipeline.with_classified(
+    f""", bars AS ({RUNNING_OHLC_SELECT}), curves AS ({TENOR_CURVE_SELECT})
+    SELECT f.seq, f.arrival_ts, f.ts, date_trunc('minute', f.ts) AS minute, f.instrument, f.tenor, f.late,
+           b.open, b.high, b.low, b.close, c.spot, c.m1, c.m2, c.m3, c.y1
+    FROM flagged f LEFT JOIN bars b USING (seq) LEFT JOIN curves c USING (seq)
+    """
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.late import flag_late
 from quoteloom.operators.quotes import QUOTE_COLUMNS, classify_ticks, mid_prices
+from quoteloom.plans.pipeline import with_classified
 from quoteloom.plans.storage import new_output_dir
 from quoteloom.sources.tables import distinct_by_seq, read_quote_ticks
 
@@ -84,3 +85,47 @@ def merged_source_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select(
         "minute", "instrument", "tenor", "open", "high", "low", "close", "quote_count", "line_quotes"
     )
+
+
+# Reference SQL (DuckDB), stating what the queries above return -------------
+
+TICK_VALIDATION_SQL = with_classified(
+    """
+    SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask,
+           CASE WHEN NOT late THEN mid END AS mid, CASE WHEN late THEN 'late' END AS reason
+    FROM tick_flagged
+    UNION ALL
+    SELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask, NULL, reason
+    FROM tick_classified WHERE reason IS NOT NULL
+    """
+)
+TICK_MINUTE_BARS_SQL = with_classified(
+    """
+    SELECT date_trunc('minute', ts) AS minute, instrument, tenor,
+           CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close
+    FROM tick_accepted GROUP BY ALL
+    """
+)
+_MERGED = """
+    , merged AS (
+      SELECT *, 'lines' AS source FROM valid UNION ALL SELECT *, 'ticks' FROM tick_valid
+    ), merged_accepted AS (
+      SELECT * FROM (SELECT *, ts < max(ts) OVER (PARTITION BY instrument, tenor ORDER BY seq
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS late
+                     FROM merged)
+      WHERE NOT late
+    )"""
+MERGE_QUOTE_SOURCES_SQL = with_classified(
+    _MERGED + "\nSELECT feed, seq, arrival_ts, ts, instrument, tenor, bid, ask, mid, source FROM merged_accepted"
+)
+MERGED_SOURCE_BARS_SQL = with_classified(
+    _MERGED
+    + """
+    SELECT date_trunc('minute', ts) AS minute, instrument, tenor,
+           CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+           CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close,
+           count(*) AS quote_count, count(*) FILTER (WHERE source = 'lines') AS line_quotes
+    FROM merged_accepted GROUP BY ALL
+    """
+)
