@@ -18,6 +18,8 @@ JVM next to the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,3 +75,28 @@ def tag_map(pairs: Column) -> Column:
         ),
     )
     return F.map_from_entries(kept)
+
+
+def is_undecodable(line: Column) -> Column:
+    """True for a line that does not decode (and is not made of spaces only).
+
+    Regular expressions only, so it is cheap to evaluate in a filter.
+    """
+    return ~is_space_only(line) & ~F.rtrim(line).rlike(_LINE)
+
+
+def has_tag(line: Column, tag: str) -> Column:
+    """Whether a (decodable) line holds a token whose tag is exactly ``tag``."""
+    return line.rlike(f"(^| ){re.escape(tag)}=")
+
+
+def line_tag_value(line: Column, tag: str) -> Column:
+    """Value of the last token with tag ``tag`` of a decodable line, read with one regex.
+
+    Equals ``last_tag_value(decode_pairs(line), tag)`` on decodable lines
+    (null when the tag is absent) but needs no array functions: the greedy
+    prefix makes the match land on the last such token, and the value runs to
+    the next ``=`` or space.
+    """
+    value = F.regexp_extract(line, f"^(?:.* )?{re.escape(tag)}=([^ =]*)", 1)
+    return F.when(has_tag(line, tag), value)

@@ -37,14 +37,20 @@ def typed_packets(packets: DataFrame, tags: dict[str, str] | None = None) -> Dat
     t = {**DEFAULT_TAGS, **(tags or {})}
     m = F.col("tags")
     keep = [c for c in packets.columns if c != "tags"]
-    return packets.select(
+    texts = packets.select(
         *keep,
         _tag(m, t["ts"]).alias("ts_text"),
         _tag(m, t["bid"]).alias("bid_text"),
         _tag(m, t["ask"]).alias("ask_text"),
         _tag(m, t["instrument"]).alias("instrument"),
         _tag(m, t["tenor"]).alias("tenor"),
-    ).select(
+    )
+    return typed_texts(texts)
+
+
+def typed_texts(texts: DataFrame) -> DataFrame:
+    """Parse ``ts_text``, ``bid_text`` and ``ask_text`` into ``ts``, ``bid`` and ``ask``."""
+    return texts.select(
         "*",
         parse_event_time(F.col("ts_text")).alias("ts"),
         parse_price(F.col("bid_text")).alias("bid"),

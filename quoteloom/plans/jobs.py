@@ -27,10 +27,13 @@ BAR_COLUMNS = ["minute", "instrument", "tenor", "open", "high", "low", "close"]
 def stage_lines(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Classify lines, apply the late rule, store the outcome; return (stored outcomes, rejects).
 
-    The stored table has one row per distinct non-space-only line: quote
-    columns, mid, ``reason`` (null if accepted, ``late`` for late quotes).
+    The classified lines are written first, so the decode runs once and the
+    late rule's two scan branches read typed columns. The stored outcome
+    table has one row per distinct non-space-only line: quote columns, mid,
+    ``reason`` (null if accepted, ``late`` for late quotes).
     """
-    classified = pipeline.classify_lines(raw)
+    pipeline.classify_lines(raw).write.mode("overwrite").parquet(f"{out}/classified")
+    classified = spark.read.parquet(f"{out}/classified")
     flagged = pipeline.quote_outcomes(classified)
     valid_rows = flagged.select(
         *QUOTE_COLUMNS,

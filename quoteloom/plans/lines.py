@@ -18,7 +18,7 @@ from quoteloom.operators import reports as report_ops
 from quoteloom.operators import snapshots as snapshot_ops
 from quoteloom.operators.late import flag_late
 from quoteloom.plans import pipeline
-from quoteloom.plans.storage import new_output_dir
+from quoteloom.plans.storage import new_output_dir, stored
 from quoteloom.sources.feeds import read_feed_union
 from quoteloom.sources.tables import distinct_by_seq, read_fix_lines
 
@@ -29,13 +29,17 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct non-space-only line, typed, with its reject reason (null if valid)."""
-    return pipeline.classify_lines(read_fix_lines(spark, data_dir))
+    """Every distinct non-space-only line, typed, with its reject reason (null if valid).
+
+    Decoding is the costliest step and its result feeds both branches of
+    every chunked scan, so it is computed once and saved.
+    """
+    return stored(spark, pipeline.classify_lines(read_fix_lines(spark, data_dir)))
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid quotes with mid and late flag."""
-    return pipeline.quote_outcomes(classified(spark, data_dir))
+    """Valid quotes with mid and late flag, saved once for the scans built on them."""
+    return stored(spark, pipeline.quote_outcomes(classified(spark, data_dir)))
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def drop_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter rows: every line that gives no accepted quote, with its reason."""
     c = classified(spark, data_dir)
-    return pipeline.rejects_of(c, pipeline.quote_outcomes(c))
+    return pipeline.rejects_of(c, stored(spark, pipeline.quote_outcomes(c)))
 
 
 # Bars, curves, latest state -------------------------------------------------

@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.decode import PAIR_TYPE, decode_pairs, is_space_only, tag_map
+from quoteloom.functions.decode import is_space_only, is_undecodable, line_tag_value
 from quoteloom.operators.late import flag_late, late_lag_ms
 from quoteloom.operators.packets import conflate_packets, decode_messages
-from quoteloom.operators.quotes import QUOTE_COLUMNS, mid_prices, reject_reason, typed_packets
+from quoteloom.operators.quotes import (
+    DEFAULT_TAGS,
+    QUOTE_COLUMNS,
+    mid_prices,
+    reject_reason,
+    typed_packets,
+    typed_texts,
+)
 from quoteloom.operators.scan import DEFAULT_CHUNK
 from quoteloom.sources.tables import distinct_by_seq
 
@@ -35,34 +42,40 @@ def classify_typed(typed: DataFrame) -> DataFrame:
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
-    """One row per distinct, non-space-only line: typed quote columns, ``reason`` and ``detail``.
+    """``classify_each_line`` with replayed copies removed (one row per seq)."""
+    return distinct_by_seq(classify_each_line(raw))
+
+
+def classify_each_line(raw: DataFrame) -> DataFrame:
+    """One row per non-space-only line: typed quote columns, ``reason`` and ``detail``.
 
     ``reason`` is null for a valid quote, else undecodable, bad_tenor,
-    bad_date, incomplete or bad_price (the first failed check).
+    bad_date, incomplete or bad_price (the first failed check). The five
+    quote tags are read from the line with code-generated regular
+    expressions; a line is a packet of its own, so its last value per tag is
+    the packet's value.
     """
-    decoded = raw.select(
-        "feed",
-        "seq",
-        "arrival_ts",
-        "line",
-        decode_pairs(F.col("line")).alias("__pairs"),
-    ).where(~is_space_only(F.col("line")))
-    packets = decoded.select(
+    line = F.col("line")
+    texts = raw.where(~is_space_only(line)).select(
         "feed",
         "seq",
         "arrival_ts",
         "line",
-        F.col("__pairs").isNull().alias("__undecodable"),
-        tag_map(F.coalesce(F.col("__pairs"), F.array().cast(PAIR_TYPE))).alias("tags"),
+        is_undecodable(line).alias("__undecodable"),
+        line_tag_value(line, DEFAULT_TAGS["ts"]).alias("ts_text"),
+        line_tag_value(line, DEFAULT_TAGS["bid"]).alias("bid_text"),
+        line_tag_value(line, DEFAULT_TAGS["ask"]).alias("ask_text"),
+        line_tag_value(line, DEFAULT_TAGS["instrument"]).alias("instrument"),
+        line_tag_value(line, DEFAULT_TAGS["tenor"]).alias("tenor"),
     )
-    typed = typed_packets(packets)
+    typed = typed_texts(texts)
     reason, detail = reject_reason(typed)
     classified = typed.select(
         *QUOTE_COLUMNS,
         F.when(F.col("__undecodable"), F.lit("undecodable")).otherwise(reason).alias("reason"),
         F.when(F.col("__undecodable"), _first_bad_token(F.col("line"))).otherwise(detail).alias("detail"),
     )
-    return distinct_by_seq(classified)
+    return classified
 
 
 def valid_quotes(classified: DataFrame) -> DataFrame:
@@ -118,7 +131,7 @@ def conflated_classified(
     packets = conflate_packets(decoded, interval, bucket)
     classified = classify_typed(typed_packets(packets))
     undecodable = distinct_by_seq(
-        decoded.where(F.col("pairs").isNull() & ~is_space_only(F.col("line"))).select(
+        raw.where(is_undecodable(F.col("line"))).select(
             "feed",
             "seq",
             "arrival_ts",

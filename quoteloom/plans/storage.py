@@ -11,15 +11,18 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set to a new temporary folder only for local sessions."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
-        return root
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="quoteloom-")
@@ -33,3 +36,15 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "quoteloom", job, uuid.uuid4().hex)
+
+
+def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint folder, with its lineage cut.
+
+    Used after expensive steps (decoding every line, the late rule) whose
+    result feeds several later branches: each branch then reads the saved
+    rows instead of recomputing them, and a lost executor costs a re-read,
+    not a replay of the decode.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
