@@ -2,8 +2,11 @@
 
 from quoteloom.functions.decode import (
     decode_pairs,
+    has_tag,
     is_space_only,
+    is_undecodable,
     last_tag_value,
+    line_tag_value,
     tag_map,
 )
 from quoteloom.functions.parse import parse_event_time, parse_price
@@ -12,8 +15,11 @@ from quoteloom.functions.text import minute_text, plain_decimal
 
 __all__ = [
     "decode_pairs",
+    "has_tag",
     "is_space_only",
+    "is_undecodable",
     "last_tag_value",
+    "line_tag_value",
     "tag_map",
     "parse_event_time",
     "parse_price",

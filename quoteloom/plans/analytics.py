@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.decode import decode_pairs, last_tag_value
+from quoteloom.functions.decode import decode_pairs, is_space_only, is_undecodable, line_tag_value
 from quoteloom.operators import analytics as ops
 from quoteloom.operators import approx as approx_ops
 from quoteloom.operators import bars as bar_ops
@@ -92,8 +92,9 @@ def approx_distinct_instruments(spark: SparkSession, data_dir: str) -> DataFrame
     Replayed copies cannot change a distinct count, so no de-duplication runs.
     """
     lines = read_fix_lines(spark, data_dir)
-    decoded = lines.select("feed", decode_pairs(F.col("line")).alias("pairs")).where(F.size("pairs") > 0)
-    est = approx_ops.approx_distinct(decoded, "feed", last_tag_value(F.col("pairs"), "A55"))
+    line = F.col("line")
+    decodable = lines.where(~is_space_only(line) & ~is_undecodable(line))
+    est = approx_ops.approx_distinct(decodable, "feed", line_tag_value(line, "A55"))
     return est.select("feed", F.col("est").alias("est_instruments"))
 
 

@@ -7,7 +7,6 @@ and returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators import curves as curve_ops
