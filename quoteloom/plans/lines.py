@@ -6,6 +6,8 @@ and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators import bars as bar_ops
@@ -252,3 +254,10 @@ PRICE_UPDATES_SQL = pipeline.with_classified(
     FROM flagged f LEFT JOIN bars b USING (seq) LEFT JOIN curves c USING (seq)
     """
 )
+INGEST_FEED_LINES_SQL = (
+    "SELECT DISTINCT feed, seq, timezone('UTC', arrival_ts) AS arrival_ts, line FROM fix_lines"
+)
+MERGE_FEEDS_SQL = "SELECT feed, seq, timezone('UTC', arrival_ts) AS arrival_ts, line FROM fix_lines"
+REJECTED_QUOTES_SQL = pipeline.with_classified(
+    (Path(__file__).with_name("rejected_quotes.sql")).read_text(encoding="utf-8")
+)

@@ -175,7 +175,7 @@ tag_texts AS (
   FROM last_values GROUP BY seq
 ),
 typed AS (
-  SELECT n.feed, n.seq, n.arrival_ts, n.decodable, t.instrument, t.tenor, t.ts_text, t.bid_text, t.ask_text,
+  SELECT n.feed, n.seq, n.arrival_ts, n.line, n.decodable, t.instrument, t.tenor, t.ts_text, t.bid_text, t.ask_text,
          CASE WHEN regexp_full_match(t.ts_text, '[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
               THEN try_strptime(t.ts_text, '%Y%m%d-%H:%M:%S.%g') END AS ts,
          CASE WHEN regexp_full_match(t.bid_text, '[+-]?[0-9]+(\.[0-9]+)?')

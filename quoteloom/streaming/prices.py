@@ -26,12 +26,13 @@ from quoteloom.operators.quotes import QUOTE_COLUMNS, TENOR_COLUMNS, mid_prices
 UPDATE_SCHEMA = (
     "seq long, feed string, arrival_ts timestamp, ts timestamp, instrument string, tenor string, late boolean, "
     "open decimal(21,9), high decimal(21,9), low decimal(21,9), close decimal(21,9), "
-    "spot decimal(21,9), m1 decimal(21,9), m2 decimal(21,9), m3 decimal(21,9), y1 decimal(21,9)"
+    "spot decimal(21,9), m1 decimal(21,9), m2 decimal(21,9), m3 decimal(21,9), y1 decimal(21,9), "
+    "lag_ms long"
 )
 STATE_SCHEMA = "state string"
 UPDATE_COLUMNS = [
     "seq", "arrival_ts", "ts", "minute", "instrument", "tenor", "late",
-    "open", "high", "low", "close", "spot", "m1", "m2", "m3", "y1", "feed",
+    "open", "high", "low", "close", "spot", "m1", "m2", "m3", "y1", "feed", "lag_ms",
 ]
 
 
@@ -40,7 +41,8 @@ def price_updates(valid_quotes: DataFrame) -> DataFrame:
 
     Output columns: seq, arrival_ts, ts, minute, instrument, tenor, late, and
     for accepted quotes the running bar (open/high/low/close) and the curve
-    (spot, m1, m2, m3, y1); a late quote has nulls there. ``feed`` comes last.
+    (spot, m1, m2, m3, y1); a late quote has nulls there. ``feed`` and, for
+    late quotes, ``lag_ms`` (how far behind the key's latest time) come last.
     """
     staged = mid_prices(valid_quotes.select(*QUOTE_COLUMNS)).withColumn("ts_ms", F.unix_millis("ts"))
     names = [f.split()[0] for f in UPDATE_SCHEMA.split(", ")]
@@ -65,7 +67,7 @@ def price_updates(valid_quotes: DataFrame) -> DataFrame:
             mid = Decimal(q.mid)
             out = {"seq": q.seq, "feed": q.feed, "arrival_ts": q.arrival_ts, "ts": q.ts, "instrument": key[0], "tenor": q.tenor}
             if slot is not None and ts_ms < slot["hi"]:
-                rows.append({**out, "late": True})
+                rows.append({**out, "late": True, "lag_ms": slot["hi"] - ts_ms})
                 continue
             minute = ts_ms - ts_ms % 60_000
             if slot is not None and slot["minute"] == minute:

@@ -29,3 +29,12 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
 def test_reject_reasons(spark, sf001):
     df = lines.rejected_quotes(spark, sf001)
     assert_same_rows(df, sf001, lines.REJECT_REASONS_SQL, ["feed", "seq", "arrival_ts", "reason"])
+
+
+def test_dead_letter_rows_with_detail(spark, sf001):
+    assert_same_rows(lines.rejected_quotes(spark, sf001), sf001, lines.REJECTED_QUOTES_SQL)
+
+
+def test_raw_line_readers(spark, sf001):
+    assert_same_rows(lines.ingest_feed_lines(spark, sf001), sf001, lines.INGEST_FEED_LINES_SQL)
+    assert_same_rows(lines.merge_feeds(spark, sf001), sf001, lines.MERGE_FEEDS_SQL)
