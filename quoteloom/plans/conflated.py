@@ -7,6 +7,8 @@ checked, priced and put through the late rule by packet seq.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from quoteloom.operators.packets import conflate_packets, decode_messages
 from quoteloom.operators.quotes import QUOTE_COLUMNS, mid_prices, typed_packets
 from quoteloom.operators.reference import bounded_broadcast
 from quoteloom.plans import pipeline
+from quoteloom.plans.pipeline import with_classified
 from quoteloom.plans.storage import new_output_dir
 from quoteloom.sources.tables import read_fix_lines, read_table
 
@@ -97,3 +100,44 @@ def configured_conflation_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "configured_conflation")
     raw = configured_buckets(read_fix_lines(spark, data_dir), read_table(spark, data_dir, "feeds"))
     return _packet_job(spark, raw, out, F.col("__bucket"))
+
+
+# Reference SQL (DuckDB), stating what the conflated jobs return -------------
+
+_PACKETS_SQL = (Path(__file__).with_name("conflated_packets.sql")).read_text(encoding="utf-8")
+SECOND_BUCKET = "epoch_us(l.arrival_ts) // 1000000"
+CONFIGURED_BUCKET = (
+    "CASE WHEN f.conflate_ms IS NOT NULL THEN epoch_ms(l.arrival_ts) // f.conflate_ms ELSE l.seq END"
+)
+_BARS_OF_ACCEPTED = """
+SELECT date_trunc('minute', ts) AS minute, instrument, tenor,
+       CAST(arg_min(mid, seq) AS DECIMAL(21, 9)) AS open, CAST(max(mid) AS DECIMAL(21, 9)) AS high,
+       CAST(min(mid) AS DECIMAL(21, 9)) AS low, CAST(arg_max(mid, seq) AS DECIMAL(21, 9)) AS close
+FROM caccepted GROUP BY ALL
+"""
+
+
+def _packets(bucket: str, select: str) -> str:
+    return with_classified(_PACKETS_SQL.replace("{bucket}", bucket) + select)
+
+
+CONFLATED_MINUTE_BARS_SQL = _packets(SECOND_BUCKET, _BARS_OF_ACCEPTED)
+CONFIGURED_CONFLATION_BARS_SQL = _packets(CONFIGURED_BUCKET, _BARS_OF_ACCEPTED)
+CONFLATION_LOSS_SQL = _packets(
+    SECOND_BUCKET,
+    """
+    , per AS (
+      SELECT feed, 1 AS lines, 0 AS packets, 0 AS valid_lines, 0 AS valid_packets, 0 AS accepted_lines,
+             0 AS accepted_packets FROM nonblank WHERE decodable
+      UNION ALL SELECT feed, 0, 1, 0, 0, 0, 0 FROM cpackets
+      UNION ALL SELECT feed, 0, 0, 1, 0, 0, 0 FROM valid
+      UNION ALL SELECT feed, 0, 0, 0, 1, 0, 0 FROM cclassified WHERE reason IS NULL
+      UNION ALL SELECT feed, 0, 0, 0, 0, 1, 0 FROM accepted
+      UNION ALL SELECT feed, 0, 0, 0, 0, 0, 1 FROM caccepted
+    )
+    SELECT feed, sum(lines) AS lines, sum(packets) AS packets, sum(valid_lines) AS valid_lines,
+           sum(valid_packets) AS valid_packets, sum(accepted_lines) AS accepted_lines,
+           sum(accepted_packets) AS accepted_packets
+    FROM per GROUP BY feed HAVING sum(lines) > 0
+    """,
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quoteloom.plans import analytics, jobs, lines, ticks
+from quoteloom.plans import analytics, conflated, jobs, lines, ticks
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -17,6 +17,9 @@ CASES = [
     ("quote_store_job", jobs.quote_store_job, jobs.QUOTE_STORE_SQL),
     ("message_tag_pairs", lines.message_tag_pairs, lines.MESSAGE_TAG_PAIRS_SQL),
     ("extract_quotes", lines.extract_quotes, lines.EXTRACT_QUOTES_SQL),
+    ("conflated_minute_bars_job", conflated.conflated_minute_bars_job, conflated.CONFLATED_MINUTE_BARS_SQL),
+    ("configured_conflation_bars", conflated.configured_conflation_bars, conflated.CONFIGURED_CONFLATION_BARS_SQL),
+    ("conflation_loss", analytics.conflation_loss, conflated.CONFLATION_LOSS_SQL),
 ]
 
 
