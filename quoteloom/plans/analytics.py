@@ -603,3 +603,24 @@ SNAPSHOT_REQUESTS_ASOF_SQL = pipeline.with_classified(
     QUALIFY row_number() OVER (PARTITION BY r.request_id, c.instrument ORDER BY c.seq DESC) = 1
     """
 )
+IMPLIED_CROSS_RATES_SQL = pipeline.with_classified(
+    f""", {_BARS.strip()},
+    spot AS (SELECT b.instrument, b.minute, b.close FROM bars b
+             JOIN instruments i ON i.instrument = b.instrument WHERE b.tenor = 'SPOT'),
+    legs AS (
+      SELECT s.instrument, s.minute, CAST(s.close AS DOUBLE) AS quoted,
+             CASE WHEN xu.close IS NOT NULL THEN CAST(xu.close AS DOUBLE)
+                  WHEN ux.close <> 0 THEN 1.0 / CAST(ux.close AS DOUBLE) END AS r1,
+             CASE WHEN uy.close IS NOT NULL THEN CAST(uy.close AS DOUBLE)
+                  WHEN yu.close <> 0 THEN 1.0 / CAST(yu.close AS DOUBLE) END AS r2
+      FROM spot s JOIN instruments i ON i.instrument = s.instrument
+      LEFT JOIN spot xu ON xu.instrument = i.base_ccy || 'USD' AND xu.minute = s.minute
+      LEFT JOIN spot ux ON ux.instrument = 'USD' || i.base_ccy AND ux.minute = s.minute
+      LEFT JOIN spot uy ON uy.instrument = 'USD' || i.quote_ccy AND uy.minute = s.minute
+      LEFT JOIN spot yu ON yu.instrument = i.quote_ccy || 'USD' AND yu.minute = s.minute
+      WHERE i.base_ccy <> 'USD' AND i.quote_ccy <> 'USD'
+    )
+    SELECT instrument, minute, quoted, r1 * r2 AS implied, (quoted / (r1 * r2) - 1) * 10000 AS diff_bp
+    FROM legs WHERE r1 IS NOT NULL AND r2 IS NOT NULL AND r1 <> 0 AND r2 <> 0
+    """
+)

@@ -6,6 +6,7 @@ and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -261,3 +262,37 @@ MERGE_FEEDS_SQL = "SELECT feed, seq, timezone('UTC', arrival_ts) AS arrival_ts,
 REJECTED_QUOTES_SQL = pipeline.with_classified(
     (Path(__file__).with_name("rejected_quotes.sql")).read_text(encoding="utf-8")
 )
+
+
+
+def _plain_sql(column: str) -> str:
+    """DuckDB text of a decimal without trailing zeros ("0" for zero)."""
+    text = f"CAST({column} AS VARCHAR)"
+    stripped = f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+    return f"CASE WHEN {column} = 0 THEN '0' ELSE {stripped} END"
+
+
+_REPORT_SQL = re.sub(
+    r"plain\((\w+)\)",
+    lambda m: _plain_sql(m.group(1)),
+    (Path(__file__).with_name("report_lines.sql")).read_text(encoding="utf-8"),
+)
+PUBLISH_REPORTS_SQL = pipeline.with_classified(
+    f""", rbars AS ({LATEST_BARS_SQL[LATEST_BARS_SQL.index("SELECT * FROM ("):]}),
+    rcurves AS ({LATEST_CURVES_SQL[LATEST_CURVES_SQL.index("SELECT * FROM ("):]})
+    """
+    + _REPORT_SQL.replace("{carry}", "")
+)
+SNAPSHOT_REPORT_SQL = pipeline.with_classified(
+    f""", bupdates AS ({RUNNING_OHLC_SELECT}), cupdates AS ({TENOR_CURVE_SELECT}), {_BOUNDARIES},
+    rbars AS (
+      SELECT b.snapshot_ts, u.* FROM boundaries b JOIN bupdates u ON u.arrival_ts < b.snapshot_ts
+      QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument, u.tenor ORDER BY u.seq DESC) = 1
+    ),
+    rcurves AS (
+      SELECT b.snapshot_ts, u.* FROM boundaries b JOIN cupdates u ON u.arrival_ts < b.snapshot_ts
+      QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument ORDER BY u.seq DESC) = 1
+    )
+    """
+    + _REPORT_SQL.replace("{carry}", "snapshot_ts,")
+)

@@ -20,6 +20,9 @@ CASES = [
     ("conflated_minute_bars_job", conflated.conflated_minute_bars_job, conflated.CONFLATED_MINUTE_BARS_SQL),
     ("configured_conflation_bars", conflated.configured_conflation_bars, conflated.CONFIGURED_CONFLATION_BARS_SQL),
     ("conflation_loss", analytics.conflation_loss, conflated.CONFLATION_LOSS_SQL),
+    ("implied_cross_rates", analytics.implied_cross_rates, analytics.IMPLIED_CROSS_RATES_SQL),
+    ("publish_reports", lines.publish_reports, lines.PUBLISH_REPORTS_SQL),
+    ("snapshot_report_job", jobs.snapshot_report_job, lines.SNAPSHOT_REPORT_SQL),
 ]
 
 
