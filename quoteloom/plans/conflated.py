@@ -141,3 +141,6 @@ CONFLATION_LOSS_SQL = _packets(
     FROM per GROUP BY feed HAVING sum(lines) > 0
     """,
 )
+CONFLATED_REJECTS_SQL = _packets(
+    SECOND_BUCKET, (Path(__file__).with_name("conflated_rejects.sql")).read_text(encoding="utf-8")
+)

@@ -22,6 +22,7 @@ CASES = [
     ("conflation_loss", analytics.conflation_loss, conflated.CONFLATION_LOSS_SQL),
     ("implied_cross_rates", analytics.implied_cross_rates, analytics.IMPLIED_CROSS_RATES_SQL),
     ("publish_reports", lines.publish_reports, lines.PUBLISH_REPORTS_SQL),
+    ("conflated_reject_log_job", conflated.conflated_reject_log_job, conflated.CONFLATED_REJECTS_SQL),
     ("snapshot_report_job", jobs.snapshot_report_job, lines.SNAPSHOT_REPORT_SQL),
 ]
 
