@@ -44,10 +44,11 @@ class Running:
 
 def chunk_of(ts: Column, width: str = DEFAULT_CHUNK) -> Column:
     """Chunk number of a timestamp: whole ``width`` periods since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(_interval_micros(width))).cast("bigint")
+    return F.floor(F.unix_micros(ts) / F.lit(interval_micros(width))).cast("bigint")
 
 
-def _interval_micros(width: str) -> int:
+def interval_micros(width: str) -> int:
+    """Length of an interval such as '1 minute' or '500 milliseconds' in microseconds."""
     amount, unit = width.split()
     scale = {
         "millisecond": 1_000,

@@ -11,7 +11,6 @@ from quoteloom.operators import approx as approx_ops
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators import curves as curve_ops
 from quoteloom.operators import reference as ref_ops
-from quoteloom.operators.late import flag_late
 from quoteloom.operators.snapshots import asof_latest
 from quoteloom.plans import lines as L
 from quoteloom.plans import pipeline
@@ -341,11 +340,6 @@ def implied_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_flags_with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid quotes with late flag and the key's running max event time."""
-    return flag_late(L.mid_prices(spark, data_dir))
-
-
 # Reference SQL (DuckDB), stating what some of the queries above return ----
 
 QUOTE_COUNTS_PER_MINUTE_SQL = pipeline.with_classified(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators import curves as curve_ops
-from quoteloom.operators import latest as latest_ops
 from quoteloom.operators import reports as report_ops
 from quoteloom.operators import snapshots as snapshot_ops
 from quoteloom.operators.quotes import QUOTE_COLUMNS
@@ -170,11 +169,6 @@ def write_boundary_reports(lines: DataFrame, boundaries: DataFrame, path: str) -
     )
 
 
-def latest_state_of(bar_updates: DataFrame) -> DataFrame:
-    """Latest running bar per key of a bar-update table."""
-    return latest_ops.latest_bars(bar_updates)
-
-
 # Reference SQL (DuckDB), stating what the jobs above return ----------------
 
 REJECT_COUNTS_SQL = pipeline.with_classified(

@@ -18,7 +18,6 @@ from quoteloom.operators import packets as packet_ops
 from quoteloom.operators import quotes as quote_ops
 from quoteloom.operators import reports as report_ops
 from quoteloom.operators import snapshots as snapshot_ops
-from quoteloom.operators.late import flag_late
 from quoteloom.plans import pipeline
 from quoteloom.plans.storage import new_output_dir, stored
 from quoteloom.sources.feeds import read_feed_union
@@ -164,12 +163,6 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_ops.publish(latest_bars(spark, data_dir), latest_curves(spark, data_dir), folder)
 
 
-def late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid quotes with the late flag (for analyses of lateness)."""
-    return flag_late(mid_prices(spark, data_dir))
-
-
-
 # Reference SQL (DuckDB), stating what the queries above return -------------
 
 VALIDATE_QUOTES_SQL = pipeline.with_classified(
