@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.late import flag_late
-from quoteloom.operators.packets import conflate_packets, decode_messages
+from quoteloom.operators.packets import conflate_packets
 from quoteloom.operators.quotes import QUOTE_COLUMNS, mid_prices, typed_packets
 from quoteloom.operators.reference import bounded_broadcast
 from quoteloom.plans import pipeline
@@ -49,8 +49,7 @@ def packet_outcomes(packets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _packet_job(spark: SparkSession, raw: DataFrame, out: str, bucket: Column | None = None) -> DataFrame:
     """Store packets once, then cut rejects and bars from the stored packets."""
-    decoded = decode_messages(raw)
-    conflate_packets(decoded, "1 second", bucket).write.mode("overwrite").parquet(f"{out}/packets")
+    conflate_packets(raw, "1 second", bucket).write.mode("overwrite").parquet(f"{out}/packets")
     packets = spark.read.parquet(f"{out}/packets")
     classified, flagged = packet_outcomes(packets)
     _, _, undecodable = pipeline.conflated_classified(raw, "1 second", bucket)

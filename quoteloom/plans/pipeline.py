@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.decode import is_space_only, is_undecodable, line_tag_value
 from quoteloom.operators.late import flag_late, late_lag_ms
-from quoteloom.operators.packets import conflate_packets, decode_messages
+from quoteloom.operators.packets import conflate_packets
 from quoteloom.operators.quotes import (
     DEFAULT_TAGS,
     QUOTE_COLUMNS,
@@ -127,8 +127,7 @@ def conflated_classified(
     with the same seq), so packets need no de-duplication; the undecodable
     line rejects do.
     """
-    decoded = decode_messages(raw)
-    packets = conflate_packets(decoded, interval, bucket)
+    packets = conflate_packets(raw, interval, bucket)
     classified = classify_typed(typed_packets(packets))
     undecodable = distinct_by_seq(
         raw.where(is_undecodable(F.col("line"))).select(
