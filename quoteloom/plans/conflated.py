@@ -48,10 +48,12 @@ def packet_outcomes(packets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _packet_job(spark: SparkSession, raw: DataFrame, out: str, bucket: Column | None = None) -> DataFrame:
-    """Store packets once, then cut rejects and bars from the stored packets."""
+    """Store packets once, then the late-rule outcome once; cut rejects and bars from those."""
     conflate_packets(raw, "1 second", bucket).write.mode("overwrite").parquet(f"{out}/packets")
     packets = spark.read.parquet(f"{out}/packets")
     classified, flagged = packet_outcomes(packets)
+    flagged.write.mode("overwrite").parquet(f"{out}/packet_outcomes")
+    flagged = spark.read.parquet(f"{out}/packet_outcomes")
     _, _, undecodable = pipeline.conflated_classified(raw, "1 second", bucket)
     rejects = (
         undecodable.unionByName(classified.where(F.col("reason").isNotNull()).select(*pipeline.REJECT_COLUMNS))
