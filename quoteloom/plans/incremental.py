@@ -20,7 +20,7 @@ from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.late import flag_late
 from quoteloom.operators.latest import latest_by_seq
 from quoteloom.plans import pipeline
-from quoteloom.plans.storage import new_output_dir
+from quoteloom.plans.storage import new_output_dir, stored
 from quoteloom.sources.tables import read_fix_lines
 
 STATE_COLUMNS = ["seq", "arrival_ts", "ts", "minute", "instrument", "tenor", "open", "high", "low", "close"]
@@ -29,15 +29,19 @@ KEYS = ["instrument", "tenor"]
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def seeded_running_bars(state: DataFrame | None, raw: DataFrame) -> DataFrame:
+def seeded_running_bars(state: DataFrame | None, raw: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Running bars of the accepted quotes of ``raw``, continuing from ``state``.
 
     Quotes at or below a key's stored seq are replays and are skipped; the
     late rule compares with the larger of the stored time and the running
     maximum of the new quotes; a bar in the stored minute continues the
-    stored open, high and low.
+    stored open, high and low. With ``spark`` given, the classified lines
+    are saved once so that the scans over them do not decode twice.
     """
-    valid = pipeline.valid_quotes(pipeline.classify_lines(raw))
+    classified = pipeline.classify_lines(raw)
+    if spark is not None:
+        classified = stored(spark, classified)
+    valid = pipeline.valid_quotes(classified)
     if state is None:
         accepted = pipeline.accepted_of(flag_late(valid))
         return bar_ops.running_ohlc(accepted)
@@ -86,7 +90,7 @@ def run_increment(
     """One run: read state version ``run - 1``, write state and bars version ``run``."""
     state = spark.read.parquet(_version(f"{tables}/state", run - 1)) if run > 0 else None
     old_bars = spark.read.parquet(_version(f"{tables}/bars", run - 1)) if run > 0 else None
-    running = seeded_running_bars(state, raw)
+    running = seeded_running_bars(state, raw, spark)
     running.write.mode("overwrite").parquet(_version(f"{tables}/updates", run))
     updates = spark.read.parquet(_version(f"{tables}/updates", run))
     changes = updates.select(*STATE_COLUMNS)
