@@ -1,8 +1,9 @@
 """Conflated mode: one packet per feed and arrival interval.
 
-This is the capture's original behaviour: all decodable lines of a feed
-within one interval merge into a single packet, which is then typed,
-checked, priced and put through the late rule by packet seq.
+All decodable lines of a feed within one interval merge into a single
+packet (the last value of each tag wins), which is then typed, checked,
+priced and put through the late rule by packet seq. Feeds that publish
+partial updates rely on this to form complete quotes.
 """
 
 from __future__ import annotations

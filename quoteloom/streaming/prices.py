@@ -84,7 +84,8 @@ def price_updates(valid_quotes: DataFrame) -> DataFrame:
         if len(batch):
             max_seq = int(batch["seq"].max())
         state.update((json.dumps({"max_seq": max_seq, "tenors": slots}),))
-        yield pd.DataFrame(rows, columns=names)
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
 
     updates = staged.select("seq", "feed", "arrival_ts", "ts", "instrument", "tenor", "mid", "ts_ms").groupBy(
         "instrument"

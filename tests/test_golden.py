@@ -91,7 +91,7 @@ def test_validation_first_failure_wins(spark):
     assert mids[names.index("crossed")] == Decimal("1.250100000")
 
 
-F4 = [
+QUOTE_SEQUENCE = [
     (1, 1, line("10:00:01.000", "EURUSD", "SPOT", "1.2000", "1.2002")),
     (2, 10, line("10:00:10.000", "EURUSD", "SPOT", "1.2010", "1.2013")),
     (3, 20, line("10:00:20.000", "EURUSD", "SPOT", "1.1990", "1.1992")),
@@ -110,7 +110,7 @@ def d(x):
 
 
 def test_bars_curves_and_late_rule(spark):
-    outcomes = pipeline.quote_outcomes(pipeline.classify_lines(frame(spark, F4)))
+    outcomes = pipeline.quote_outcomes(pipeline.classify_lines(frame(spark, QUOTE_SEQUENCE)))
     late = sorted(r["seq"] for r in outcomes.where("late").collect())
     assert late == [4, 9, 10]
     accepted = pipeline.accepted_of(outcomes)
@@ -135,7 +135,7 @@ def test_bars_curves_and_late_rule(spark):
 
 
 def test_snapshots_and_report(spark):
-    accepted = pipeline.accepted_quotes(frame(spark, F4))
+    accepted = pipeline.accepted_quotes(frame(spark, QUOTE_SEQUENCE))
     running = bar_ops.running_ohlc(accepted)
     curves = curve_ops.tenor_curve(accepted)
     until = F.lit(DAY + dt.timedelta(minutes=2)).cast("timestamp")
@@ -192,7 +192,7 @@ def test_conflation(spark):
 
 
 def test_late_rule_is_idempotent_and_order_free(spark):
-    raw = frame(spark, F4)
+    raw = frame(spark, QUOTE_SEQUENCE)
     once = pipeline.accepted_quotes(raw)
     twice = pipeline.accepted_of(pipeline.quote_outcomes(once.withColumn("reason", F.lit(None).cast("string"))))
     assert sorted(r["seq"] for r in once.collect()) == sorted(r["seq"] for r in twice.collect())
