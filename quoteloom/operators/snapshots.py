@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.scan import Running, chunk_of, running_extrema
 
+
 def one_minute() -> Column:
     """A one-minute interval literal."""
     return F.expr("INTERVAL 1 MINUTE")
