@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 REPORT_TIME_PATTERN = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
 
 
-def minute_text(ts: Column) -> Column:
-    """Start of the UTC minute of ``ts``, formatted like ``Tue Dec 16 10:00:00 UTC 2014``.
+def utc_format(ts: Column | str, pattern: str) -> Column:
+    """``ts`` formatted with ``pattern`` as UTC wall-clock time, whatever the session zone.
 
     ``date_format`` renders in the session time zone, so the instant is first
-    shifted by that zone's offset; the text is then UTC whatever the session.
+    shifted by that zone's offset.
     """
-    utc_wall = F.to_utc_timestamp(F.date_trunc("minute", ts), F.current_timezone())
-    return F.date_format(utc_wall, REPORT_TIME_PATTERN)
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
+def minute_text(ts: Column) -> Column:
+    """Start of the UTC minute of ``ts``, formatted like ``Tue Dec 16 10:00:00 UTC 2014``."""
+    return utc_format(F.date_trunc("minute", ts), REPORT_TIME_PATTERN)
 
 
 def plain_decimal(value: Column) -> Column:

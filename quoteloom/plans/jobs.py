@@ -19,6 +19,7 @@ from quoteloom.operators.quotes import QUOTE_COLUMNS
 from quoteloom.plans import pipeline
 from quoteloom.plans.storage import new_output_dir
 from quoteloom.sources.tables import read_fix_lines
+from quoteloom.functions.text import utc_format
 
 BAR_COLUMNS = ["minute", "instrument", "tenor", "open", "high", "low", "close"]
 
@@ -161,7 +162,7 @@ def write_boundary_reports(lines: DataFrame, boundaries: DataFrame, path: str) -
         headers.unionByName(body)
         .repartition("snapshot_ts")
         .sortWithinPartitions("snapshot_ts", "section", "value")
-        .select(F.date_format("snapshot_ts", "yyyyMMdd-HHmm").alias("boundary"), "value")
+        .select(utc_format("snapshot_ts", "yyyyMMdd-HHmm").alias("boundary"), "value")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("boundary")
