@@ -1,41 +1,29 @@
 """Where jobs write their tables.
 
 Jobs write under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), read from the session. Only a local-mode session
-without that setting gets a fresh temporary folder, as in tests.
+(``spark.checkpoint.dir``), read from the session. A session without that
+setting uses a folder in its warehouse, which a cluster shares as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a new temporary folder only for local sessions."""
+    """The shared checkpoint folder, as a path or URI that Spark's readers and writers take."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir()
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="quoteloom-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "quoteloom", job, uuid.uuid4().hex)
+    return f"{checkpoint_root(spark)}/quoteloom/{job}/{uuid.uuid4().hex}"
 
 
 def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -48,3 +36,14 @@ def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def written(spark: SparkSession, df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
+    """``df`` computed once, written as compressed Parquet under the checkpoint folder and read back.
+
+    Smaller than :func:`stored` for wide rows, and later plans read only the
+    columns that they need.
+    """
+    folder = new_output_dir(spark, job)
+    df.write.option("compression", compression).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
