@@ -1,20 +1,25 @@
 """Token ids of whole texts by a public tokenizer file.
 
 Words repeat across documents, so a worker encodes each distinct run of
-characters between blanks once and keeps its ids. That is exact only for a
-tokenizer that drops white space; others are given the whole text.
+characters between blanks once and keeps its ids, and each plain word in it
+once whatever its case or the signs after it. That is exact only for a
+tokenizer that drops white space and parts letters from signs; a few probes
+tell, and other tokenizers are given the whole text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
-CACHE_BYTES = 120_000_000  # of kept words and ids per Python worker
+CACHE_BYTES = 100_000_000  # of each of a Python worker's two dictionaries
 ENTRY_BYTES = 200  # what a dictionary entry takes besides its characters and ids
 SLICE = 200_000  # words looked up at once, so that one huge text stays within the cache
+#: Letters that have one lower-case form and never combine, then ASCII signs and digits.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~]*)")
 
 
 def tokenizer_text(path: str | None, name: str) -> str:
@@ -36,16 +41,30 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        probe = ["Word", "next,", "3", "(x)"]
+        probe = ["Word", "next,", "3", "(x)", "Élan-"]
         self.drops_blanks = all(self._ids(blank.join(probe)) == b"".join(map(self._ids, probe)) for blank in (" ", "  ", "\n"))
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.size = {"": b""}, 0
+        self.in_byte_letters = str.maketrans({byte: letter for byte, letter in enumerate(byte_letters())})
+        self.splits_signs = all(self._ids(f"{w}{s}") == self._word(w.lower()) + self._ids(s) for w in ("Word", "Élan") for s in ("", ",", "-3)"))
+        self.known, self.size, self.parts, self.parts_size = {"": b""}, 0, {"": b""}, 0
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word(self, letters: str) -> bytes:
+        """A lower-case word's ids, without the normalising and splitting that it doesn't need."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.in_byte_letters)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+
+    def _part(self, part: str, find) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            if self.parts_size > CACHE_BYTES:
+                self.parts, self.parts_size = {"": b""}, 0
+            self.parts[part] = ids = find(part)
+            self.parts_size += len(part) + len(ids) + ENTRY_BYTES
+        return ids
+
     def encode(self, text: str) -> bytes:
         if not self.drops_blanks:
             return self._ids(text)
@@ -55,18 +74,26 @@ class TextEncoder:
         return b"".join(self._encode_words(words[i : i + SLICE]) for i in range(0, len(words), SLICE))
 
     def _encode_words(self, words: list[str]) -> bytes:
-        new = set(words).difference(self.known)
-        if new:
-            if self.size > CACHE_BYTES:
-                self._forget()
-                new = set(words)
-            new = list(new)
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = ids = np.array(found.ids, "<u4").tobytes()
-                self.size += len(word) + len(ids) + ENTRY_BYTES
+        if self.size > CACHE_BYTES:
+            self.known, self.size = {"": b""}, 0
+        for word in set(words).difference(self.known):
+            plain = PLAIN_WORD.fullmatch(word) if self.splits_signs else None
+            if plain:
+                ids = self._part(plain[1].lower(), self._word) + self._part(plain[2], self._ids)
+            else:
+                ids = self._ids(word)
+            self.known[word] = ids
+            self.size += len(word) + len(ids) + ENTRY_BYTES
         return b"".join(map(self.known.__getitem__, words))
 
 
+def byte_letters() -> list[str]:
+    """The printable letter that byte-level vocabularies write for each byte: itself, or the next from U+0100."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str) -> TextEncoder:
     """One encoder per worker process and tokenizer; it outlives a task where workers are reused."""
