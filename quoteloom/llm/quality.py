@@ -28,6 +28,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 FLOORS = {"length": 0.5, "word_length": 0.25, "symbols": 0.05, "dup_lines": 0.2, "repeats": 0.2, "upper": 0.06, "marks": 0.06}
 CORE = 0.75  # share of a group's documents that its estimate rests on
 STEPS = 4
+SALTS = 32  # shares that every group is dealt to, as one source may hold a third of all documents
 SMALL_GROUP = 50  # documents that an estimate needs; smaller groups reject none
 MAX_DISTANCE = 32.0  # squared; 7 normal statistics go beyond it four times in 100,000
 
@@ -114,19 +115,25 @@ def _distance() -> Column:
     return sum(off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i in range(p) for j in range(i, p))
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins rows with what is known of their group, each of its shares by itself."""
+    return rows.join(groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["lang", "source", "salt"], how)
+
+
 def outlier_distances(rows: DataFrame) -> DataFrame:
     """Adds ``distance``, squared, to rows with lang, source (not null) and the vector x; null in small groups."""
     spark = rows.sparkSession
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(SALTS)).cast("int"))
     groups = rows.groupBy("lang", "source").agg(F.count("*").alias("size"), *(F.expr(f"percentile_approx(x[{i}], 0.5)").alias(f"m{i}") for i in range(len(FLOORS))))
     groups = groups.where(F.col("size") >= SMALL_GROUP).select("lang", "source", F.array(*(F.col(f"m{i}") for i in range(len(FLOORS)))).alias("centre"))
     identity = F.array(*(F.lit(float(i == j)) for i in range(len(FLOORS)) for j in range(len(FLOORS))))
     estimate = written(spark, groups.withColumn("inverse", identity), "quality_groups")  # medians, each number for itself
     for _ in range(STEPS):
-        judged = rows.join(estimate, ["lang", "source"]).select("lang", "source", "x", _distance().alias("distance"))
+        judged = _with_groups(rows, estimate).select("lang", "source", "salt", "x", _distance().alias("distance"))
         limits = judged.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE).alias("limit"))
-        core = judged.join(limits, ["lang", "source"]).where("distance <= limit")
+        core = _with_groups(judged, limits).where("distance <= limit")
         estimate = written(spark, _estimates(core), "quality_groups")
-    return rows.join(estimate, ["lang", "source"], "left").withColumn("distance", _distance()).drop("centre", "inverse")
+    return _with_groups(rows, estimate, "left").withColumn("distance", _distance()).drop("centre", "inverse", "salt")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
