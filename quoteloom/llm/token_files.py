@@ -124,7 +124,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
     as_text = lambda column: column.cast("string").alias("value")  # the text writer copies bytes as they are
     code = spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary")
     code.select(as_text(F.col("lengths"))).write.text(f"{folder}/code")
-    ordered = coded_blocks(blocks, lengths).repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row", "block")
+    # Ordered before coding: finding the ranges' limits runs everything below it once more.
+    ordered = coded_blocks(blocks.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row", "block"), lengths)
     # A block ends with the line feed that the writer adds.
     ordered.select(as_text(F.expr("substring(framed, 1, length(framed) - 1)"))).write.text(f"{folder}/ids")
 
