@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 # A valid token holds "=" directly followed by something other than "=".
 _TOKEN = r"[^ ]*=[^ =][^ ]*"
 # A decodable (right-trimmed, non-empty) line is valid tokens joined by single spaces.
-_LINE = rf"^{_TOKEN}( {_TOKEN})*$"
+_LINE = rf"^{_TOKEN}( {_TOKEN})*\z"
 
 PAIR_TYPE = "array<struct<tag:string,value:string>>"
 
 
 def is_space_only(line: Column) -> Column:
     """True for a line made only of spaces (at least one)."""
-    return line.rlike(r"^ +$")
+    return line.rlike(r"^ +\z")
 
 
 def decode_pairs(line: Column) -> Column:
@@ -98,5 +98,5 @@ def line_tag_value(line: Column, tag: str) -> Column:
     prefix makes the match land on the last such token, and the value runs to
     the next ``=`` or space.
     """
-    value = F.regexp_extract(line, f"^(?:.* )?{re.escape(tag)}=([^ =]*)", 1)
+    value = F.regexp_extract(line, f"(?s)^(?:.* )?{re.escape(tag)}=([^ =]*)", 1)
     return F.when(has_tag(line, tag), value)

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_SHAPE = r"^[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-PRICE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+EVENT_TIME_SHAPE = r"^[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
+PRICE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 PRICE_TYPE = "decimal(18,8)"
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.analytics import latency_ms
-from quoteloom.operators.reference import bounded_broadcast
 from quoteloom.operators.scan import DEFAULT_CHUNK, Running, chunk_of, running_extrema
 
 KEYS = ["instrument", "tenor"]
@@ -76,7 +75,6 @@ def fit_next_minute(bars: DataFrame, train_share: float = 0.7, ridge: float = 1.
     model = sums.select(*KEYS, "n", slope.alias("b"), mean_y.alias("__my"), mean_x.alias("__mx")).select(
         *KEYS, "n", "b", (F.col("__my") - F.col("b") * F.col("__mx")).alias("a")
     )
-    model = bounded_broadcast(model)
     scored = feats.join(model, on=KEYS, how="inner")
     predicted = F.col("close_d") * (1.0 + F.col("a") + F.col("b") * F.coalesce(F.col("x"), F.lit(0.0)))
     actual = F.col("close_d") * (1.0 + F.col("y_raw"))
@@ -128,11 +126,11 @@ def anomaly_flags(accepted: DataFrame, threshold: float = 6.0, chunk: str = DEFA
     medians = measured.groupBy(*KEYS).agg(
         *[F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_med") for m in measures]
     )
-    with_med = measured.join(bounded_broadcast(medians), on=KEYS)
+    with_med = measured.join(medians, on=KEYS)
     mads = with_med.groupBy(*KEYS).agg(
         *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_med")), 0.5, 10_000).alias(f"{m}_mad") for m in measures]
     )
-    scored = with_med.join(bounded_broadcast(mads), on=KEYS)
+    scored = with_med.join(mads, on=KEYS)
     scores = {
         m: F.abs(F.col(m) - F.col(f"{m}_med")) / (F.lit(MAD_TO_SIGMA) * F.col(f"{m}_mad")) for m in measures
     }

@@ -1,8 +1,6 @@
 """Joins with reference tables (instruments, feeds).
 
-Reference tables are small, but a broadcast must be proven small: the side
-is counted first and broadcast only under ``max_rows``; otherwise the join
-is left to the planner (sort-merge, or AQE's own runtime choice).
+The planner chooses how to join by the tables' size in bytes.
 """
 
 from __future__ import annotations
@@ -10,19 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def with_reference(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Bars whose instrument is listed exactly, with currency data and ``listed_tenor``."""
-    ref = bounded_broadcast(
+    ref = (
         instruments.select("instrument", "base_ccy", "quote_ccy", "status", "tenors")
     )
     joined = bars.join(ref, on="instrument", how="inner")
@@ -32,12 +21,12 @@ def with_reference(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def unknown_only(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Quotes whose instrument text matches no listed instrument exactly."""
-    return quotes.join(bounded_broadcast(instruments.select("instrument")), on="instrument", how="left_anti")
+    return quotes.join(instruments.select("instrument"), on="instrument", how="left_anti")
 
 
 def feed_status(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     """``rows`` plus ``status``: 'unregistered', 'inactive' or null (registered and active)."""
-    reg = bounded_broadcast(feeds.select("feed", F.col("active").alias("__active")))
+    reg = feeds.select("feed", F.col("active").alias("__active"))
     joined = rows.join(reg, on="feed", how="left")
     status = F.when(F.col("__active").isNull(), F.lit("unregistered")).when(
         ~F.col("__active"), F.lit("inactive")

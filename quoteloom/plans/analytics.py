@@ -298,7 +298,7 @@ def conflation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted non-dollar spot closes against the rate implied by the two dollar legs."""
-    instruments = ref_ops.bounded_broadcast(
+    instruments = (
         read_table(spark, data_dir, "instruments").select("instrument", "base_ccy", "quote_ccy")
     )
     spot = L.ohlc_bars(spark, data_dir).where(F.col("tenor") == "SPOT").select("instrument", "minute", "close")

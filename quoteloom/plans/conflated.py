@@ -17,7 +17,6 @@ from quoteloom.operators import bars as bar_ops
 from quoteloom.operators.late import flag_late
 from quoteloom.operators.packets import conflate_packets
 from quoteloom.operators.quotes import QUOTE_COLUMNS, mid_prices, typed_packets
-from quoteloom.operators.reference import bounded_broadcast
 from quoteloom.plans import pipeline
 from quoteloom.plans.pipeline import with_classified
 from quoteloom.plans.storage import new_output_dir
@@ -89,7 +88,7 @@ def configured_buckets(raw: DataFrame, feeds: DataFrame) -> DataFrame:
     the epoch; other feeds (and unregistered ones) give one packet per line,
     which is a bucket of its own (the seq).
     """
-    conf = bounded_broadcast(feeds.select("feed", "conflate_ms"))
+    conf = feeds.select("feed", "conflate_ms")
     joined = raw.join(conf, on="feed", how="left")
     window = F.floor(F.unix_millis(F.col("arrival_ts")) / F.col("conflate_ms")).cast("bigint")
     return joined.withColumn(

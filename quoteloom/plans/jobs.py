@@ -161,8 +161,10 @@ def write_boundary_reports(lines: DataFrame, boundaries: DataFrame, path: str) -
     (
         headers.unionByName(body)
         .repartition("snapshot_ts")
-        .sortWithinPartitions("snapshot_ts", "section", "value")
-        .select(utc_format("snapshot_ts", "yyyyMMdd-HHmm").alias("boundary"), "value")
+        .withColumn("boundary", utc_format("snapshot_ts", "yyyyMMdd-HHmm"))
+        # Sorted by the folder's column first, or else the writer sorts anew and loses the order.
+        .sortWithinPartitions("boundary", "section", "value")
+        .select("boundary", "value")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("boundary")

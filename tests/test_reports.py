@@ -12,7 +12,7 @@ from quoteloom.plans.storage import new_output_dir
 
 def read_lines(folder):
     out = []
-    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+    for path in sorted(glob.glob(os.path.join(folder.removeprefix("file:"), "part-*"))):
         with open(path, encoding="utf-8") as f:
             out.extend(f.read().split("\n")[:-1])
     return out
