@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.prices import spread
 from quoteloom.operators.bars import PRICE, utc_minute
 from quoteloom.operators.late import late_lag_ms
-from quoteloom.operators.scan import DEFAULT_CHUNK, Running, chunk_of, running_extrema
+from quoteloom.operators.scan import DEFAULT_CHUNK, Running, chunk_of, interval_micros, running_extrema
 
 
 def latency_ms(arrival_ts: Column, ts: Column) -> Column:
@@ -22,25 +22,28 @@ def latency_ms(arrival_ts: Column, ts: Column) -> Column:
     return (F.unix_micros(arrival_ts) - F.unix_micros(ts)) / F.lit(1000.0)
 
 
-def quote_sessions(accepted: DataFrame, gap: str = "30 seconds") -> DataFrame:
-    """Runs of quotes per (instrument, tenor) separated by event-time gaps of ``gap`` or more."""
-    win = F.session_window("ts", gap)
+def quote_sessions(accepted: DataFrame, gap: str = "30 seconds", chunk: str = DEFAULT_CHUNK) -> DataFrame:
+    """Runs of quotes per (instrument, tenor) separated by event-time gaps of ``gap`` or more.
+
+    Event times of accepted quotes never fall in arrival order, so the time
+    before a quote is the running maximum before it, and its session starts at
+    the latest quote so far that follows such a gap. Both are chunked scans.
+    """
+    keys = ["instrument", "tenor"]
+    staged = accepted.select(*keys, "seq", "ts", "mid", chunk_of(F.col("arrival_ts"), chunk).alias("__chunk"))
+    timed = running_extrema(staged, keys, "__chunk", ["seq"], [Running("__prev", "max", F.col("ts"))], inclusive=False)
+    silence = F.unix_micros("ts") - F.unix_micros("__prev")
+    opens = F.when(F.col("__prev").isNull() | (silence >= interval_micros(gap)), F.col("ts"))
+    placed = running_extrema(timed, keys, "__chunk", ["seq"], [Running("session_start", "max", opens)])
     return (
-        accepted.groupBy("instrument", "tenor", win.alias("s"))
+        placed.groupBy(*keys, "session_start")
         .agg(
+            F.timestamp_micros(F.unix_micros(F.max("ts")) + interval_micros(gap)).alias("session_end"),
             F.count(F.lit(1)).alias("quotes"),
-            F.min(F.struct("seq", "mid"))["mid"].cast(PRICE).alias("first_mid"),
-            F.max(F.struct("seq", "mid"))["mid"].cast(PRICE).alias("last_mid"),
-        )
-        .select(
-            "instrument",
-            "tenor",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
-            "quotes",
-            "first_mid",
-            "last_mid",
+            F.min_by("mid", "seq").cast(PRICE).alias("first_mid"),
+            F.max_by("mid", "seq").cast(PRICE).alias("last_mid"),
         )
+        .select(*keys, "session_start", "session_end", "quotes", "first_mid", "last_mid")
     )
 
 

@@ -1,8 +1,7 @@
 """OHLC bars of the mid price.
 
 Open and close are chosen by arrival order (lowest and highest ``seq``),
-never by event time; high and low are the extreme mids. "First by seq" is
-the min of ``struct(seq, mid)`` and "last by seq" its max, so every bar is a
+never by event time; high and low are the extreme mids. Every bar is a
 plain hash aggregate with a map-side partial step.
 """
 
@@ -30,10 +29,10 @@ def utc_date(ts: Column) -> Column:
 def ohlc_aggs(price: str = "mid") -> list[Column]:
     """open, high, low, close of ``price`` by arrival order."""
     return [
-        F.min(F.struct("seq", price))[price].cast(PRICE).alias("open"),
+        F.min_by(price, "seq").cast(PRICE).alias("open"),
         F.max(price).cast(PRICE).alias("high"),
         F.min(price).cast(PRICE).alias("low"),
-        F.max(F.struct("seq", price))[price].cast(PRICE).alias("close"),
+        F.max_by(price, "seq").cast(PRICE).alias("close"),
     ]
 
 

@@ -21,11 +21,13 @@ KEYS = ["instrument", "tenor"]
 MAD_TO_SIGMA = 1.4826
 
 
-def bar_returns_features(bars: DataFrame, clip: float = 0.01) -> DataFrame:
+def bar_returns_features(bars: DataFrame, reach: float = 3.0) -> DataFrame:
     """Per bar: its close, the previous bar's return and the next bar's return (as doubles).
 
-    Returns are clipped to +-``clip`` so that a dirty price (a zero or
-    negative bid passes validation) cannot dominate a fit. Bars of one key
+    For fitting, returns count up to ``reach`` times the size that nine in
+    ten returns of their key stay below, so that a dirty price (a zero or
+    negative bid passes validation) cannot dominate a fit, while keys that
+    move much keep their moves. Bars of one key
     are one per minute of history, so this window is bounded by the time
     span, not by the quote volume.
     """
@@ -34,19 +36,21 @@ def bar_returns_features(bars: DataFrame, clip: float = 0.01) -> DataFrame:
     prev = F.lag(close).over(w)
     nxt = F.lead(close).over(w)
 
-    def clipped(r):
-        return F.greatest(F.least(r, F.lit(clip)), F.lit(-clip))
+    def limited(r):
+        return F.greatest(F.least(r, F.col("__limit")), -F.col("__limit"))
 
-    return bars.select(
+    returns = bars.select(
         *KEYS,
         "minute",
         close.alias("close_d"),
-        clipped(F.when(prev > 0, close / prev - 1.0)).alias("x"),
+        F.when(prev > 0, close / prev - 1.0).alias("x"),
         F.when(close > 0, nxt / close - 1.0).alias("y_raw"),
-        clipped(F.when(close > 0, nxt / close - 1.0)).alias("y"),
         F.lead("minute").over(w).alias("next_minute"),
         F.percent_rank().over(w).alias("position"),
     )
+    usual = F.percentile_approx(F.abs("y_raw"), 0.9).over(Window.partitionBy(*KEYS))
+    scaled = returns.withColumn("__limit", usual * reach)
+    return scaled.withColumns({"x": limited(F.col("x")), "y": F.when(F.col("y_raw").isNotNull(), limited(F.col("y_raw")))}).drop("__limit")
 
 
 def fit_next_minute(bars: DataFrame, train_share: float = 0.7, ridge: float = 1.0) -> DataFrame:

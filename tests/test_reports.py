@@ -44,7 +44,7 @@ def test_empty_report_keeps_header(spark, sf0001):
 def test_boundary_reports_are_ordered(spark, sf0001):
     rows = jobs.snapshot_report_job(spark, sf0001)
     first = rows.agg({"snapshot_ts": "min"}).first()[0]
-    want = sorted(r["text"] for r in rows.where(rows.snapshot_ts == first).collect())
+    returned = rows.where(rows.snapshot_ts == first).collect()
     root = glob.glob(os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""),
                                   "quoteloom", "snapshot_reports", "*", "reports"))
     newest = max(root, key=os.path.getmtime)
@@ -55,5 +55,6 @@ def test_boundary_reports_are_ordered(spark, sf0001):
     assert text[0] == bar_header
     split = text.index(curve_header)
     bar_part, curve_part = text[1:split], text[split + 1:]
-    assert sorted(bar_part + curve_part) == want
+    assert sorted(bar_part) == sorted(r["text"] for r in returned if r["report"] == "bars")
+    assert sorted(curve_part) == sorted(r["text"] for r in returned if r["report"] == "curves")
     assert all(line.count("\t") == 6 for line in bar_part + curve_part)
