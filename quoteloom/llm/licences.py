@@ -113,9 +113,9 @@ def scan_licences(documents: DataFrame, notices: list[tuple[str, str, str]] = NO
             for text in batch.column(1):
                 words = words_of(text.as_py())
                 known = set(words)
-                starts = {label: places(words, phrase, known) for phrase, label in base}
-                all_ = [at for found in starts.values() for at in found]
-                proven = {label for label, found in starts.items() if found}
+                starts = [(label, places(words, phrase, known)) for phrase, label in base]
+                all_ = [at for _, found in starts for at in found]
+                proven = {label for label, found in starts if found}
                 more = index.find(words, known)
                 score = max(more.values(), default=0.5 if proven else 0.0)
                 rows.append((len(words), len(all_), min(all_, default=None), max(all_, default=None), ",".join(sorted(proven)), ",".join(sorted(proven | more.keys())), score))
