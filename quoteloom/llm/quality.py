@@ -3,8 +3,9 @@
 The outlier rule estimates, for every language and source, the centre and
 spread of the statistics of the most concentrated part of its documents
 (minimum covariance determinant) and rejects a document whose squared
-Mahalanobis distance is extreme. Each improving step is a sum over all
-documents, so no group is ever gathered.
+Mahalanobis distance is extreme. Documents of a small group are judged by the
+estimate of their language, or of the whole corpus where that is small too.
+Each improving step is a sum over all documents, so no group is ever gathered.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ FLOORS = {"length": 0.5, "word_length": 0.25, "symbols": 0.05, "dup_lines": 0.2,
 CORE = 0.75  # share of a group's documents that its estimate rests on
 STEPS = 4
 SALTS = 32  # shares that every group is dealt to, as one source may hold a third of all documents
-SMALL_GROUP = 50  # documents that an estimate needs; smaller groups reject none
+SMALL_GROUP = 50  # documents that an estimate needs; smaller groups go by a wider one
+ALL = "*"  # in place of a source or language: all of them
 MAX_DISTANCE = 32.0  # squared; 7 normal statistics go beyond it four times in 100,000
 
 
@@ -115,25 +117,47 @@ def _distance() -> Column:
     return sum(off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i in range(p) for j in range(i, p))
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Joins rows with what is known of their group, each of its shares by itself."""
-    return rows.join(groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["lang", "source", "salt"], how)
+    return rows.join(groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["lang", "source", "salt"])
+
+
+def _in_wider_groups(rows: DataFrame) -> DataFrame:
+    """Each row three times: among those of its lang and source, of its lang, and among all."""
+    group = lambda lang, source: F.struct(lang.alias("lang"), source.alias("source"))
+    groups = F.array(group(F.col("lang"), F.col("source")), group(F.col("lang"), F.lit(ALL)), group(F.lit(ALL), F.lit(ALL)))
+    return rows.select(F.explode(groups).alias("group"), "salt", "x").select("group.*", "salt", "x")
+
+
+def _judging_groups(groups: DataFrame) -> DataFrame:
+    """The groups that are large enough, and of the wider ones only those that a small group needs."""
+    large, small = groups.where(F.col("size") >= SMALL_GROUP), groups.where(F.col("size") < SMALL_GROUP)
+    wider = small.select(F.when(F.col("source") == ALL, ALL).otherwise(F.col("lang")).alias("lang"), F.lit(ALL).alias("source")).distinct()
+    return large.where(F.col("source") != ALL).union(large.join(wider, ["lang", "source"], "left_semi"))
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
-    """Adds ``distance``, squared, to rows with lang, source (not null) and the vector x; null in small groups."""
+    """Adds ``distance``, squared, to rows with lang, source (not null) and the vector x; null if there are under 50 rows in all."""
     spark = rows.sparkSession
     rows = rows.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(SALTS)).cast("int"))
-    groups = rows.groupBy("lang", "source").agg(F.count("*").alias("size"), *(F.expr(f"percentile_approx(x[{i}], 0.5)").alias(f"m{i}") for i in range(len(FLOORS))))
-    groups = groups.where(F.col("size") >= SMALL_GROUP).select("lang", "source", F.array(*(F.col(f"m{i}") for i in range(len(FLOORS)))).alias("centre"))
+    members = _in_wider_groups(rows)
+    medians = F.array(*(F.expr(f"percentile_approx(x[{i}], 0.5)") for i in range(len(FLOORS))))
+    groups = written(spark, members.groupBy("lang", "source").agg(F.count("*").alias("size"), medians.alias("centre")), "quality_groups")
     identity = F.array(*(F.lit(float(i == j)) for i in range(len(FLOORS)) for j in range(len(FLOORS))))
-    estimate = written(spark, groups.withColumn("inverse", identity), "quality_groups")  # medians, each number for itself
+    first = _judging_groups(groups).select("lang", "source", "centre", identity.alias("inverse"))  # medians, each number for itself
+    estimate = written(spark, first, "quality_groups")
     for _ in range(STEPS):
-        judged = _with_groups(rows, estimate).select("lang", "source", "salt", "x", _distance().alias("distance"))
+        judged = _with_groups(members, estimate).select("lang", "source", "salt", "x", _distance().alias("distance"))
         limits = judged.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE).alias("limit"))
         core = _with_groups(judged, limits).where("distance <= limit")
         estimate = written(spark, _estimates(core), "quality_groups")
-    return _with_groups(rows, estimate, "left").withColumn("distance", _distance()).drop("centre", "inverse", "salt")
+    of_source, of_lang, of_all = F.col("source") != ALL, (F.col("source") == ALL) & (F.col("lang") != ALL), F.col("lang") == ALL
+    known = estimate.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    for name, which, keys in (("narrow", of_source, ["lang", "source", "salt"]), ("wide", of_lang, ["lang", "salt"]), ("widest", of_all, ["salt"])):
+        rows = rows.join(known.where(which).select(*keys, F.struct("centre", "inverse").alias(name)), keys, "left")
+    nearest = F.coalesce("narrow", "wide", "widest")
+    rows = rows.withColumns({"centre": nearest["centre"], "inverse": nearest["inverse"]})
+    return rows.withColumn("distance", _distance()).drop("narrow", "wide", "widest", "centre", "inverse", "salt")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -141,9 +165,11 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     base_failed: under 10 words, or over a fifth of the words in repeated
     windows of five. kept: not base_failed, and no outlier among documents of
-    the same lang and source. A null text counts as empty and fails; null lang
-    or source is a value of its own; groups under 50 documents have no
-    outliers. Repeated rows are judged alike and an empty table gives no row.
+    the same lang and source; where these are under 50, of the same lang, and
+    where these are too, of the whole table. A table with under 50 documents
+    to judge has no outliers. A null text counts as empty and fails; null lang
+    or source is a value of its own. Repeated rows are judged alike and an
+    empty table gives no row.
     """
     spark = documents.sparkSession
     missing = [F.lit(None).cast("string").alias(c) for c in ("lang", "source") if c not in documents.columns]

@@ -46,3 +46,16 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert all(r.kept != junk[r.doc_id] for r in got)
     assert Counter((r.doc_id, r.lang, r.source) for r in got) == Counter((r[0], r[2], r[3]) for r in rows)
     assert judge_documents(frame.limit(0)).count() == 0
+
+
+def test_outliers_of_small_sources_go(spark):
+    rng, rows = random.Random(5), []
+    for i in range(600):
+        words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(rng.randint(30, 300))]
+        junk = i % 10 == 3  # made up: every word trails signs
+        lang = "en" if i % 20 < 16 else f"rare{i % 40}"  # 480 documents, and languages of 15 each
+        rows.append((i, " ".join(w + "$$$" * junk for w in words), lang, f"site{i // 20}", not junk))
+    rows += [(600 + i, rows[0][1] if i else rows[3][1], f"lone{i}", None, i > 0) for i in range(2)]
+    got = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, good boolean")).collect()
+    assert len(got) == len(rows)
+    assert [r.doc_id for r in got if r.kept != r.good] == []
