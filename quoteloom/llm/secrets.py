@@ -4,7 +4,8 @@ Candidates are long unbroken values that hold a digit or are assigned to a
 name. The forest judges each by its length, how its characters change,
 how much of it is made of the document's own words, the document's path and
 the words beside it. It learns from labelled findings; without any, those
-whose form or context is beyond doubt serve as labels.
+whose form or context is beyond doubt serve as labels. Keys of the forms that
+providers issue are credentials whatever the forest says.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.forest import Forest
+from quoteloom.plans.storage import written
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*\d)|(?<=[=:\"']))[A-Za-z0-9+/_\-]{12,}={0,2}")
 #: Forms that providers give to their keys.
@@ -27,7 +29,7 @@ NAMES = re.compile(r"(?i)(?:passw(?:or)?d|pwd|secret|token|api_?key|access_?key|
 EXAMPLES = re.compile(r"(?i)example|changeme|placeholder|dummy|sample|x{6,}|test")
 NEARBY = 40  # characters before and after a value that count as its neighbours
 BUCKETS = 16  # neighbouring words and path parts count by hash
-SAMPLE = 20_000  # labelled findings that the forest is fitted on at most
+SAMPLE = 20_000  # labelled findings that the forest is fitted on at most, half of them credentials
 MARK = "[secret]"
 
 
@@ -73,7 +75,11 @@ def _with_path(documents: DataFrame, path: str) -> list:
 
 
 def fit_forest(findings: DataFrame | None, documents: DataFrame, path: str, sample: int) -> Forest | None:
-    """Fits on ``sample`` findings at most, picked by hash from the whole table."""
+    """Fits on ``sample`` findings at most, half for each label, picked by hash from the whole table.
+
+    The rarer label's findings are repeated, so that a few credentials weigh as
+    much as any number of harmless values.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +100,10 @@ def fit_forest(findings: DataFrame | None, documents: DataFrame, path: str, samp
         labelled = documents.select(*_with_path(documents, path)).mapInArrow(gather, schema)
     else:
         labelled = findings.select("value", "before", "after", "path", "label").where("length(value) > 1 and label is not null").mapInArrow(given, schema)
-    rows = labelled.distinct().orderBy(F.xxhash64("label", "seen")).limit(sample).collect()
+    labelled = written(documents.sparkSession, labelled.distinct(), "labelled_findings")
+    picked = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("seen")).limit((sample + 1) // 2).collect() for label in (0.0, 1.0)]
+    most = max(map(len, picked))
+    rows = [same[i % len(same)] for same in picked if same for i in range(most)]
     return Forest(np.array([r.seen for r in rows]), np.array([r.label for r in rows])) if rows else None
 
 
@@ -106,6 +115,7 @@ def _scan(documents: DataFrame, forest: Forest | None, path: str, threshold: flo
         for batch in batches:
             found = [(i, *x) for i, (text, where) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())) for x in _findings(text, where)]
             sure = shipped.value.probability(np.array([x[4] for x in found])) if found and shipped.value else np.ones(len(found))
+            sure = np.where([bool(ISSUED.search(x[2])) for x in found], 1.0, sure)
             if redact:
                 texts = batch.column(2).to_pylist()
                 for (i, start, value, _, _), p in reversed(list(zip(found, sure))):  # from the end, so that places stay right

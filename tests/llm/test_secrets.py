@@ -41,6 +41,17 @@ def test_redaction_of_odd_rows(spark):
     assert redact_secrets(frame.limit(0)).count() == 0 and scan_secrets(frame.limit(0)).count() == 0
 
 
+def test_few_credentials_among_many_harmless_values(spark):
+    rng = random.Random(3)
+    slug = lambda: "-".join("".join(rng.choices(UPPER.lower(), k=rng.randint(3, 9))) for _ in range(3)) + "-2"
+    rows = [(i, " ".join("/" + slug() for _ in range(20)) + " end") for i in range(400)]
+    secrets = {7: "AKIA" + "Q3XZ" * 4, 90: "9f" + "7c01be" * 5, 222: "c4" + "08de9a" * 5}
+    rows = [(i, f"{text} password={secrets[i]} end" if i in secrets else text) for i, text in rows]
+    got = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string"), sample=200).collect()}
+    assert not [i for i, value in secrets.items() if value in got[i]]
+    assert sum(MARK in text for text in got.values()) < 10
+
+
 def test_pipeline(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
