@@ -26,7 +26,9 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*\d)|(?<=[=:\"'
 #: Forms that providers give to their keys.
 ISSUED = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35}|sk_live_[A-Za-z0-9]{16,}")
 NAMES = re.compile(r"(?i)(?:passw(?:or)?d|pwd|secret|token|api_?key|access_?key|credential)s?\W{1,5}$")
-EXAMPLES = re.compile(r"(?i)example|changeme|placeholder|dummy|sample|x{6,}|test")
+_EXAMPLE = "(?:example|changeme|placeholder|dummy|sample|x{6,}|test)"
+EXAMPLES = re.compile(rf"(?i)(?<![^\W_]){_EXAMPLE}(?![^\W_])")  # whole words
+EXAMPLE_PATHS = re.compile(rf"(?i)(?<![^/\\]){_EXAMPLE}(?![^/\\.])")  # whole path parts
 NEARBY = 40  # characters before and after a value that count as its neighbours
 BUCKETS = 16  # neighbouring words and path parts count by hash
 SAMPLE = 20_000  # labelled findings that the forest is fitted on at most, half of them credentials
@@ -42,7 +44,7 @@ def features(value: str, before: str, after: str, path: str, text_words: set[str
     row = [
         len(value), changes, len(set(pairs)) / len(pairs), *(kinds.count(k) / len(value) for k in "0Aa"), len(set(value)) / len(value),
         sum(len(w) for w in letters if w in text_words) / len(value), max(map(len, letters), default=0) / len(value),
-        float(bool(NAMES.search(before))), float(bool(EXAMPLES.search(value + " " + path))),
+        float(bool(NAMES.search(before))), float(bool(EXAMPLES.search(value))), float(bool(EXAMPLE_PATHS.search(path))),
     ]
     hashed = [0.0] * BUCKETS
     for word in re.findall(r"\w+", before)[-2:] + re.findall(r"\w+", after)[:1] + re.findall(r"\w+", path):
@@ -52,11 +54,13 @@ def features(value: str, before: str, after: str, path: str, text_words: set[str
 
 def sure_label(value: str, before: str, path: str) -> bool | None:
     """Whether a finding is a credential, where form and context leave no doubt; else None."""
-    if EXAMPLES.search(value + " " + path):
-        return False
-    if ISSUED.fullmatch(value) or (NAMES.search(before) and re.search(r"\d", value) and re.search(r"[A-Za-z]", value)):
+    if ISSUED.search(value):
         return True
-    return False if not NAMES.search(before) and (value.isdigit() or re.search(r"[a-z]{8}", value)) else None
+    if EXAMPLES.search(value):
+        return False
+    if NAMES.search(before):
+        return True if re.search(r"\d", value) and re.search(r"[A-Za-z]", value) else None
+    return False if EXAMPLE_PATHS.search(path) or value.isdigit() or re.search(r"[a-z]{8}", value) else None
 
 
 def _findings(text: str, path: str) -> list[tuple[int, str, str, list[float]]]:

@@ -52,6 +52,14 @@ def test_few_credentials_among_many_harmless_values(spark):
     assert sum(MARK in text for text in got.values()) < 10
 
 
+@pytest.mark.parametrize("source", ["latest-news", "contest", "samples", "test"])
+def test_credentials_count_in_any_source(spark, source):
+    rng = random.Random(4)
+    rows = [(i, f"word {w} {s}{v} end", source, v if i % 2 else None) for i, (w, s, v) in enumerate(made_up(rng, i % 2) for i in range(300))]
+    got = redact_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string, secret string")).collect()
+    assert not [r.text for r in got if r.secret and r.secret in r.text]
+
+
 def test_pipeline(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
