@@ -1,7 +1,7 @@
 """Credentials in texts, with a random forest that removes false findings.
 
-Candidates are long unbroken values that hold a digit or are assigned to a
-name. The forest judges each by its length, how its characters change,
+Candidates are long unbroken values that hold a digit or are assigned to
+anything, and every whole value that is assigned to a credential's name. The forest judges each by its length, how its characters change,
 how much of it is made of the document's own words, the document's path and
 the words beside it. It learns from labelled findings; without any, those
 whose form or context is beyond doubt serve as labels. Keys of the forms that
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,16 @@ from quoteloom.plans.storage import written
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*\d)|(?<=[=:\"']))[A-Za-z0-9+/_\-]{12,}={0,2}")
 #: Forms that providers give to their keys.
 ISSUED = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35}|sk_live_[A-Za-z0-9]{16,}")
-NAMES = re.compile(r"(?i)(?:passw(?:or)?d|pwd|secret|token|api_?key|access_?key|credential)s?\W{1,5}$")
+_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|api_?key|access_?key|credential)s?"
+_ASSIGNED = r"[\"']?\s*(?:=>|:=|[=:])\s*"
+NAMES = re.compile(rf"{_NAME}(?:\W{{1,5}}|{_ASSIGNED}[\"']?)$")
+_END = r"(?=[\"'](?:[\s,;:)}\]]|$))"  # a closing quote
+_QUOTED = "|".join(rf"{q}((?:[^{q}\\\n]|\\.)++{_END}|(?:[^{q}\\\s]|\\\S)+)" for q in "\"'")
+#: A value assigned to a credential's name: up to its closing quote, where one ends it, else up to a blank or quote of its kind.
+NAMED = re.compile(rf"{_NAME}{_ASSIGNED}(?:{_QUOTED}|([^\s\"']\S*?)(?:{_END}|(?=\s|$)))")
+STEMS = ("passw", "pwd", "secret", "token", "key", "credential")  # a text without these has no named value
+#: What stands for a value that is elsewhere.
+REFERENCES = re.compile(r"\$\{.*|\{\{.*|<.*>|%\w+%|[A-Za-z_][\w.]*\(.*")
 _EXAMPLE = "(?:example|changeme|placeholder|dummy|sample|x{6,}|test)"
 EXAMPLES = re.compile(rf"(?i)(?<![^\W_]){_EXAMPLE}(?![^\W_])")  # whole words
 EXAMPLE_PATHS = re.compile(rf"(?i)(?<![^/\\]){_EXAMPLE}(?![^/\\.])")  # whole path parts
@@ -38,8 +48,8 @@ MARK = "[secret]"
 def features(value: str, before: str, after: str, path: str, text_words: set[str]) -> list[float]:
     """What the forest sees of a finding."""
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-" for c in value]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(value) - 1)
-    pairs = [a + b for a, b in zip(value.lower(), value.lower()[1:])]
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(value) - 1)
+    pairs = [a + b for a, b in zip(value.lower(), value.lower()[1:])] or [value]
     letters = re.findall(r"[a-z]{3,}", value.lower())
     row = [
         len(value), changes, len(set(pairs)) / len(pairs), *(kinds.count(k) / len(value) for k in "0Aa"), len(set(value)) / len(value),
@@ -52,27 +62,43 @@ def features(value: str, before: str, after: str, path: str, text_words: set[str
     return row + hashed
 
 
-def sure_label(value: str, before: str, path: str) -> bool | None:
+def sure_label(value: str, before: str, path: str, text_words: set[str]) -> bool | None:
     """Whether a finding is a credential, where form and context leave no doubt; else None."""
     if ISSUED.search(value):
         return True
     if EXAMPLES.search(value):
         return False
     if NAMES.search(before):
-        return True if re.search(r"\d", value) and re.search(r"[A-Za-z]", value) else None
+        words, plain = re.findall(r"[a-z]{3,}", value.lower()), value.strip(".,;:!?()")
+        if REFERENCES.fullmatch(value) or (words and text_words.issuperset(words) and not re.search(r"\d", value)):
+            return False
+        return True if re.search(r"[^\W\d_]", plain) and (re.search(r"[\d\W]", plain) or len(plain) >= 12) else None
     return False if EXAMPLE_PATHS.search(path) or value.isdigit() or re.search(r"[a-z]{8}", value) else None
 
 
-def _findings(text: str, path: str) -> list[tuple[int, str, str, list[float]]]:
-    found = list(CANDIDATE.finditer(text))
-    words = set(re.findall(r"[a-z]{3,}", CANDIDATE.sub(" ", text).lower())) if found else set()
+def _findings(text: str, path: str) -> list[tuple[int, str, str, list[float], bool | None]]:
+    """Start, value, text before it, features and sure label of every candidate; one may lie within another."""
+    found, lower = {m.span() for m in CANDIDATE.finditer(text)}, text.lower()
+    if any(stem in lower for stem in STEMS):
+        found |= {m.span(m.lastindex) for m in NAMED.finditer(text)}
+    words = set(re.findall(r"[a-z]{3,}", masked(text, found, " ").lower())) if found else set()
     out = []
-    for m in found:
-        before, after = text[max(0, m.start() - NEARBY) : m.start()], text[m.end() : m.end() + NEARBY]
-        out.append((m.start(), m[0], before, features(m[0], before, after, path, words)))
+    for start, end in sorted(found):
+        value, before, after = text[start:end], text[max(0, start - NEARBY) : start], text[end : end + NEARBY]
+        out.append((start, value, before, features(value, before, after, path, words), sure_label(value, before, path, words)))
     return out
 
 
+def masked(text: str, spans: Iterable[tuple[int, int]], mark: str = MARK) -> str:
+    """The text with ``mark`` in place of every span; a span within another goes with it."""
+    parts, at = [], 0
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
 def _with_path(documents: DataFrame, path: str) -> list:
     known = F.coalesce(F.col(path).cast("string"), F.lit("")) if path in documents.columns else F.lit("")
     return [F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), known.alias("path")]
@@ -89,9 +115,7 @@ def fit_forest(findings: DataFrame | None, documents: DataFrame, path: str, samp
         for batch in batches:
             rows = []
             for text, where in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for _, value, before, seen in _findings(text, where):
-                    if (label := sure_label(value, before, where)) is not None:
-                        rows.append((float(label), seen))
+                rows += [(float(label), seen) for *_, seen, label in _findings(text, where) if label is not None]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 2, (pa.float64(), pa.list_(pa.float64())))], names=["label", "seen"])
 
     def given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +127,7 @@ def fit_forest(findings: DataFrame | None, documents: DataFrame, path: str, samp
     if findings is None:
         labelled = documents.select(*_with_path(documents, path)).mapInArrow(gather, schema)
     else:
-        labelled = findings.select("value", "before", "after", "path", "label").where("length(value) > 1 and label is not null").mapInArrow(given, schema)
+        labelled = findings.select("value", "before", "after", "path", "label").where("length(value) > 0 and label is not null").mapInArrow(given, schema)
     labelled = written(documents.sparkSession, labelled.distinct(), "labelled_findings")
     picked = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("seen")).limit((sample + 1) // 2).collect() for label in (0.0, 1.0)]
     most = max(map(len, picked))
@@ -122,13 +146,16 @@ def _scan(documents: DataFrame, forest: Forest | None, path: str, threshold: flo
             sure = np.where([bool(ISSUED.search(x[2])) for x in found], 1.0, sure)
             if redact:
                 texts = batch.column(2).to_pylist()
-                for (i, start, value, _, _), p in reversed(list(zip(found, sure))):  # from the end, so that places stay right
+                spans = defaultdict(list)
+                for (i, start, value, *_), p in zip(found, sure):
                     if p >= threshold:
-                        texts[i] = texts[i][:start] + MARK + texts[i][start + len(value) :]
+                        spans[i].append((start, start + len(value)))
+                for i, secrets in spans.items():
+                    texts[i] = masked(texts[i], secrets)
                 yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array(texts, pa.string())], names=[*others, "text"])
             else:
                 ids = batch.column(3).take(pa.array([x[0] for x in found], pa.int64()))
-                rows = [(x[1], len(x[2]), "issued" if ISSUED.fullmatch(x[2]) else "named" if NAMES.search(x[3]) else "other", float(p), bool(p >= threshold)) for x, p in zip(found, sure)]
+                rows = [(x[1], len(x[2]), "issued" if ISSUED.search(x[2]) else "named" if NAMES.search(x[3]) else "other", float(p), bool(p >= threshold)) for x, p in zip(found, sure)]
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.bool_())
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds))], names=["doc_id", "start", "length", "kind", "probability", "is_secret"])
 
@@ -141,6 +168,8 @@ def _scan(documents: DataFrame, forest: Forest | None, path: str, threshold: flo
 def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, path: str = "source", threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """Returns a row per candidate: doc_id, start, length, kind, probability and is_secret; never the value itself.
 
+    A candidate may lie within another, such as a key in a longer named value.
+
     ``findings`` are labelled ones: value, before, after, path, label (0 or 1).
     Null and empty texts have no candidates, repeated rows are scanned each,
     and an empty table gives no row. Without any labelled finding every

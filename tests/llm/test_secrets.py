@@ -60,6 +60,20 @@ def test_credentials_count_in_any_source(spark, source):
     assert not [r.text for r in got if r.secret and r.secret in r.text]
 
 
+def test_named_values_of_any_length_and_signs(spark):
+    rng = random.Random(5)
+    rows = [(i, f"word {w} {s}{v} end", None) for i, (w, s, v) in enumerate(made_up(rng, i % 2) for i in range(300))]
+    named = [
+        ("password: {} end", "letmein99"), ("password = {} end", "correcthorsebattery"), ("pwd={}", "p@ss!w0rd#x"), ('"secret": "{}", end', "two words & 1 sign"),
+        ("token = '{}' end", "k9!"), ('API_KEY="{}"', "a/b@c$d"), ("password={}\nend", "pa\"ss'word1"),
+    ]
+    rows += [(1000 + i, "some text " + form.format(value), value) for i, (form, value) in enumerate(named)]
+    rows += [(2000, "the secret: the garden is in the garden", None)]
+    got = {r.doc_id: r for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string, secret string")).collect()}
+    assert [got[1000 + i].text for i in range(len(named))] == ["some text " + form.format(MARK) for form, _ in named]
+    assert got[2000].text == rows[-1][1]
+
+
 def test_pipeline(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
