@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 
 #: Words that stand one after another, and the label that they prove.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Label, notice, and a phrase in it without which it is another one.
+_LATER = "as published by the free software foundation either version 3 of the license or at your option any later version"
+#: Label, notice, and the phrases in it, parted by |, without which it is another one. Short notices hold no words beside these, as headings have no lead-in.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2.0", "apache license version 2 0"),
+    ("agpl-3.0", "gnu affero general public license version 3", "gnu affero general public license version 3"),
+    ("agpl-3.0-or-later", f"gnu affero general public license {_LATER}", "gnu affero general public license as published | version 3 of the license or"),
+    ("apache-2.0", "apache license version 2.0", "apache license version 2 0"),
     ("apache-2.0", 'licensed under the apache license version 2.0 (the "license") you may not use this file except in compliance with the license', "apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
-    ("cc-by-4.0", "licensed under a creative commons attribution 4.0 international license", "creative commons attribution 4 0"),
-    ("cc-by-nc-4.0", "licensed under cc by-nc 4.0", "cc by nc 4 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-3.0-or-later", "gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version", "version 3 of the license or"),
-    ("mit", "released under the mit license", "mit license"),
+    ("cc-by-4.0", "creative commons attribution 4.0", "creative commons attribution 4 0"),
+    ("cc-by-nc-4.0", "cc by-nc 4.0", "cc by nc 4 0"),
+    ("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-3.0-or-later", f"gnu general public license {_LATER}", "gnu general public license as published | version 3 of the license or"),
+    ("lgpl-3.0", "gnu lesser general public license version 3", "gnu lesser general public license version 3"),
+    ("lgpl-3.0-or-later", f"gnu lesser general public license {_LATER}", "gnu lesser general public license as published | version 3 of the license or"),
+    ("mit", "mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license v 2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license version 2.0", "mozilla public license version 2 0"),
 ]
 RARE = 3  # indexed words of a notice
 IN_PLACE = 2  # of them that must agree on where it starts
@@ -55,7 +61,7 @@ class NoticeIndex:
     """Positions of every notice's rarest words, by the number of documents that hold each word."""
 
     def __init__(self, notices: list[tuple[str, str, str]], documents_with: dict[bytes, int]):
-        self.notices = [(label, words_of(text), words_of(key)) for label, text, key in notices]
+        self.notices = [(label, words_of(text), [words_of(key) for key in keys.split("|")]) for label, text, keys in notices]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for i, (_, words, _) in enumerate(self.notices):
             for word in sorted(set(words), key=lambda w: (documents_with.get(w, 0), w))[:RARE]:
@@ -71,11 +77,11 @@ class NoticeIndex:
                     agree.update((i, at - offset) for i, offset in self.postings[word])
         found: dict[str, float] = {}
         for (i, start), votes in agree.items():
-            label, notice, key = self.notices[i]
+            label, notice, keys = self.notices[i]
             if votes >= IN_PLACE:
                 here = words[max(0, start) : start + len(notice)]
                 share = sum(a == b for a, b in zip(here, notice[max(0, -start) :])) / len(notice)
-                if share >= LEAST_SHARE and places(here, key, set(here)):
+                if share >= LEAST_SHARE and all(places(here, key, set(here)) for key in keys):
                     found[label] = max(share, found.get(label, 0.0))
         return found
 

@@ -33,6 +33,20 @@ def test_licences(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("kind, label", [("", "gpl"), ("Lesser ", "lgpl"), ("Affero ", "agpl")])
+def test_gnu_licences_differ(spark, kind, label):
+    header = f"under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    texts = [header, f"GNU {kind}General Public License\nVersion 3, 29 June 2007"]
+    got = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [set(r.labels.split(",")) - {"gpl"} for r in got] == [{f"{label}-3.0-or-later"}, {f"{label}-3.0"}]
+
+
+def test_headings_name_the_version(spark):
+    texts = ["Apache License, Version 2.0", "x Creative Commons Attribution 4.0", "Mozilla Public License Version 2.0", "MIT License"]
+    got = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["apache,apache-2.0", "cc-by-4.0", "mpl-2.0", "mit"]
+
+
 def test_split_name():
     costs = {w: math.log(10) for w in ("track", "ads", "news", "new", "site")}
     assert split_name("newssite", costs) == ["news", "site"]
