@@ -4,18 +4,13 @@ A payload may itself hold ``WARC/1.0``, so every place with these bytes is
 only a candidate for a record. Each candidate names its successor by its
 header and length. Where each one's successor is simply the next candidate,
 all are records; in the other files, jumps from the file's start tell
-records from bytes inside payloads.
+records from bytes inside payloads. The jumps are joins over places alone, and
+each record's pieces are put together by themselves, so no task holds a file.
 """
 
 from __future__ import annotations
 
-import base64
-import hashlib
-import re
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.plans.storage import new_output_dir, written
@@ -24,7 +19,6 @@ MAGIC = "WARC/1.0\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 FIELDS = {"page_id": "Page-ID", "url": "WARC-Target-URI", "record_type": "WARC-Type", "refers_to": "Refers-To-Page-ID", "declared_bytes": "Payload-Length", "declared_digest": "WARC-Payload-Digest"}
-SCHEMA = "page_id long, url string, record_type string, refers_to long, payload string, payload_bytes long, payload_digest string"
 
 
 def base32_sha1(data: Column) -> Column:
@@ -67,69 +61,79 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     pages.join(copies, "digest", "left").select(record.alias("value")).write.text(folder)
 
 
+def _field(name: str) -> Column:
+    return F.nullif(F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r\n]*)", 1), F.lit(""))
+
+
+def _with_head(pieces: DataFrame) -> DataFrame:
+    """Adds the header, the declared length and the size that header and length give the record after its magic bytes."""
+    pieces = pieces.withColumn("head", F.substring_index("value", "\r\n\r\n", 1)).withColumn("length", _field("Content-Length").cast("long"))
+    return pieces.withColumn("size", F.octet_length("head") + 4 + F.col("length") + 4)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Reads a folder of archives: page_id, url, record_type, refers_to, payload, payload_bytes, payload_digest.
 
     Lengths and digests are of the full payload: taken from the payload itself
-    for responses, and from the header for revisits, whose payload is null. A
-    file with a payload that holds the magic bytes is read by one task.
+    for responses, and from the header for revisits, whose payload is null.
     """
     found = spark.read.option("lineSep", MAGIC).text(folder)
     found = found.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
-    head = F.substring_index("value", "\r\n\r\n", 1)
-    field = lambda name: F.nullif(F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r\n]*)", 1), F.lit(""))
-    candidates = found.withColumn("head", head).withColumn("length", field("Content-Length").cast("long"))
-    next_ = F.octet_length("head") + 4 + F.col("length") + 4
-    regular = F.coalesce(next_ == F.octet_length("value"), F.lit(False)) | (F.col("value") == "")
+    candidates = _with_head(found)
+    regular = F.coalesce(F.col("size") == F.octet_length("value"), F.lit(False)) | (F.col("value") == "")
     irregular = written(spark, candidates.where(~regular).select("path").distinct(), "archive_files")
-    payload = F.expr("substring(cast(value as binary), octet_length(head) + 5, cast(length as int))").cast("string")
-    fields = {name: field(key) for name, key in FIELDS.items()}
-    simple = candidates.join(irregular, "path", "left_anti").where("value <> ''").withColumns(fields).withColumn("payload", payload)
-    full = F.col("record_type") != "revisit"
-    simple = simple.select(
+    records = candidates.join(irregular, "path", "left_anti").where("value <> ''").select("value", "head", "length")
+    if not irregular.isEmpty():
+        tangled = written(spark, found.join(irregular, "path", "left_semi"), "archive_pieces")
+        records = records.union(_with_head(_joined_records(tangled)).select("value", "head", "length"))
+    payload = F.expr("substring(cast(value as binary), octet_length(head) + 5, cast(coalesce(length, 0) as int))").cast("string")
+    records = records.withColumns({name: _field(key) for name, key in FIELDS.items()}).withColumn("payload", payload)
+    full = ~F.col("record_type").eqNullSafe("revisit")
+    return records.select(
         F.col("page_id").cast("long"), "url", "record_type", F.col("refers_to").cast("long"), F.when(full, F.col("payload")).alias("payload"),
         F.when(full, F.octet_length("payload")).otherwise(F.col("declared_bytes")).cast("long").alias("payload_bytes"),
         F.when(full, base32_sha1(F.col("payload"))).otherwise(F.substring("declared_digest", 6, 32)).alias("payload_digest"),
     )
-    tangled = found.join(irregular, "path", "left_semi").groupBy("path").applyInPandas(_records_of_file, SCHEMA)
-    return simple.union(tangled)
-
-
-def reachable(successor: np.ndarray) -> np.ndarray:
-    """Which places jumps from place 0 visit; a successor is a place, or the number of places for none."""
-    n = len(successor)
-    jump, seen = np.append(successor, n), np.zeros(n + 1, bool)
-    seen[0] = True
-    for _ in range(max(1, n).bit_length()):  # each round doubles the jumps' length
-        seen[jump[seen]] = True
-        jump = jump[jump]
-    return seen[:n]
-
-
-def _records_of_file(found: pd.DataFrame) -> pd.DataFrame:
-    parts = [value.encode() for value in found.sort_values(["block", "place"])["value"]]
-    magic = MAGIC.encode()
-    starts = np.cumsum([0, *(len(part) + len(magic) for part in parts)])[1:-1] - len(magic)
-    ends = []
-    for start, part in zip(starts, parts[1:]):
-        head = part.partition(b"\r\n\r\n")[0]
-        length = re.search(rb"(?:^|\r\n)Content-Length: (\d+)", head)
-        ends.append(start + len(magic) + len(head) + 4 + int(length[1]) + 4 if length else -1)
-    at = np.searchsorted(starts, ends)
-    successor = np.where(np.append(starts, -1)[at] == ends, at, len(starts))
-    rows = []
-    for i in np.flatnonzero(reachable(successor)) if len(starts) else []:
-        # A last or broken record runs to the end of the file.
-        head, _, body = magic.join(parts[i + 1 : successor[i] + 1]).partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
-        kind, revisit = fields.get("WARC-Type"), fields.get("WARC-Type") == "revisit"
-        data = body[: int(fields.get("Content-Length", 0))]
-        size = int(fields.get("Payload-Length", 0)) if revisit else len(data)
-        digest = fields.get("WARC-Payload-Digest", "")[5:] if revisit else base64.b32encode(hashlib.sha1(data).digest()).decode()
-        page, refers = (int(fields[k]) if k in fields else None for k in ("Page-ID", "Refers-To-Page-ID"))
-        rows.append((page, fields.get("WARC-Target-URI"), kind, refers, None if revisit else data.decode("utf-8", "replace"), size, digest))
-    out = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"])
-    return out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
+
+
+def _before_block(pieces: DataFrame, total: Column) -> DataFrame:
+    """The total over the earlier blocks of each block's file, from one row per block."""
+    blocks = pieces.groupBy("path", "block").agg(total.alias("total"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.withColumn("sum_before", F.sum("total").over(earlier)).withColumn("max_before", F.max("total").over(earlier)).drop("total")
+
+
+def reachable(places: DataFrame) -> DataFrame:
+    """Of rows with path, at and end, those that jumps from at to end visit, from the smallest place of each path on."""
+    spark = places.sparkSession
+    first = places.groupBy("path").agg(F.min("at").alias("first"))
+    steps = places.join(first, "path").select("path", "at", F.col("end").alias("jump"), (F.col("at") == F.col("first")).alias("seen"))
+    steps = written(spark, steps, "archive_jumps")
+    while not (ahead := steps.where("seen").select("path", F.col("jump").alias("at")).join(steps.where("not seen"), ["path", "at"], "left_semi")).isEmpty():
+        # Each round doubles the jumps' length.
+        further = steps.select("path", F.col("at").alias("jump"), F.col("jump").alias("next"))
+        steps = steps.join(ahead.withColumn("hit", F.lit(True)), ["path", "at"], "left").join(further, ["path", "jump"], "left")
+        steps = written(spark, steps.select("path", "at", F.col("next").alias("jump"), (F.col("seen") | F.col("hit").isNotNull()).alias("seen")), "archive_jumps")
+    return places.join(steps.where("seen").select("path", "at"), ["path", "at"], "left_semi")
+
+
+def _joined_records(pieces: DataFrame) -> DataFrame:
+    """Each record's text after its magic bytes, put together from the pieces between all magic bytes."""
+    spark = pieces.sparkSession
+    sizes = _with_head(pieces).select("path", "block", "place", "size", (F.octet_length("value") + len(MAGIC)).cast("long").alias("width"))
+    so_far = Window.partitionBy("path", "block").orderBy("place")
+    at = F.coalesce("sum_before", F.lit(0)) + F.sum("width").over(so_far) - F.col("width") - len(MAGIC)  # of the magic bytes before the piece
+    places = sizes.join(_before_block(sizes, F.sum("width")), ["path", "block"]).withColumn("at", at).where("at >= 0")
+    places = written(spark, places.select("path", "block", "place", "at", (F.col("at") + len(MAGIC) + F.col("size")).alias("end")), "archive_places")
+    starts = reachable(places.select("path", "at", "end")).select("path", "at", F.col("at").alias("start"), F.coalesce("end", "at").alias("stop"))
+    marked = places.join(starts, ["path", "at"], "left")
+    # Starts and stops both grow along a file, so the largest so far are those of the piece's record.
+    for name in ("start", "stop"):
+        before = _before_block(marked, F.max(name)).select("path", "block", F.col("max_before").alias("before"))
+        marked = marked.join(before, ["path", "block"], "left").withColumn(f"of_{name}", F.greatest("before", F.max(name).over(so_far))).drop("before")
+    parts = marked.where("at = of_start or at < of_stop").select("path", "block", "place", "at", "of_start").join(pieces, ["path", "block", "place"])
+    ordered = F.array_sort(F.collect_list(F.struct("at", "value")))
+    return parts.groupBy("path", "of_start").agg(F.array_join(ordered["value"], MAGIC).alias("value"))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,3 +32,17 @@ def test_round_trip(spark):
             digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
             want[page_id, len(data), digest, "revisit" if revisit else "response", kept if revisit else None, None if revisit else html or ""] += 1
         assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in got) == want
+
+
+def test_a_file_with_magic_bytes_in_payloads_is_read_in_splits(spark):
+    pages = [(i, "u", f"{i} " + (INNER if i % 3 else "text ") * (i % 40) + "é" * 500) for i in range(150)]  # made up
+    folder = new_output_dir(spark, "test_archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60000")
+    try:
+        records = read_archives(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        assert "InPandas" not in records._jdf.queryExecution().toString()  # no task gathers a file
+        assert sorted((r.page_id, r.payload) for r in records.collect()) == [(i, html) for i, _, html in pages]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
