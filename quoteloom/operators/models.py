@@ -25,7 +25,7 @@ def bar_returns_features(bars: DataFrame, reach: float = 3.0) -> DataFrame:
     """Per bar: its close, the previous bar's return and the next bar's return (as doubles).
 
     For fitting, returns count up to ``reach`` times the size that nine in
-    ten returns of their key stay below, so that a dirty price (a zero or
+    ten non-zero returns of their key stay below, so that a dirty price (a zero or
     negative bid passes validation) cannot dominate a fit, while keys that
     move much keep their moves. Bars of one key
     are one per minute of history, so this window is bounded by the time
@@ -37,7 +37,7 @@ def bar_returns_features(bars: DataFrame, reach: float = 3.0) -> DataFrame:
     nxt = F.lead(close).over(w)
 
     def limited(r):
-        return F.greatest(F.least(r, F.col("__limit")), -F.col("__limit"))
+        return F.when(r.isNotNull(), F.greatest(F.least(r, F.col("__limit")), -F.col("__limit")))
 
     returns = bars.select(
         *KEYS,
@@ -48,9 +48,9 @@ def bar_returns_features(bars: DataFrame, reach: float = 3.0) -> DataFrame:
         F.lead("minute").over(w).alias("next_minute"),
         F.percent_rank().over(w).alias("position"),
     )
-    usual = F.percentile_approx(F.abs("y_raw"), 0.9).over(Window.partitionBy(*KEYS))
+    usual = F.percentile_approx(F.abs(F.nullif("y_raw", F.lit(0.0))), 0.9).over(Window.partitionBy(*KEYS))
     scaled = returns.withColumn("__limit", usual * reach)
-    return scaled.withColumns({"x": limited(F.col("x")), "y": F.when(F.col("y_raw").isNotNull(), limited(F.col("y_raw")))}).drop("__limit")
+    return scaled.withColumns({"x": limited(F.col("x")), "y": limited(F.col("y_raw"))}).drop("__limit")
 
 
 def fit_next_minute(bars: DataFrame, train_share: float = 0.7, ridge: float = 1.0) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from quoteloom.operators.models import anomaly_flags, fit_next_minute
+from quoteloom.operators.models import anomaly_flags, bar_returns_features, fit_next_minute
 
 T0 = dt.datetime(2026, 3, 2, 6, 0)
 
@@ -39,6 +39,18 @@ def test_forecast_learns_drift_and_scores_held_out(spark):
     assert row["mae_model"] < row["mae_last_close"]
 
 
+def test_rare_moves_keep_their_size(spark):
+    closes = [1.1 if i < 50 else 1.2 for i in range(100)]
+    rows = bar_returns_features(bars_frame(spark, closes)).orderBy("minute").collect()
+    assert rows[0]["x"] is None and rows[99]["y"] is None
+    assert abs(rows[50]["x"] - 0.1 / 1.1) < 1e-9 and abs(rows[49]["y"] - 0.1 / 1.1) < 1e-9
+
+
+def test_returns_of_a_still_key_are_zero(spark):
+    rows = bar_returns_features(bars_frame(spark, [1.1] * 5)).orderBy("minute").collect()
+    assert [r["x"] for r in rows] == [None, 0.0, 0.0, 0.0, 0.0]
+
+
 def test_anomaly_flags_a_jump(spark):
     rows = []
     for i in range(200):
