@@ -102,7 +102,8 @@ def plan_parts(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int],
     Cost: a bucket entry for every way to leave out the allowed bits, and the
     comparisons expected from the bits' frequencies.
     """
-    share = both.diagonal() / max(n, 1)
+    n = max(n, 1)  # without any cost all plans would be alike, the largest among them
+    share = both.diagonal() / n
     differ = 2 * share * (1 - share)
 
     def costs(part: list[int]) -> list[float]:
