@@ -57,6 +57,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame) -> list:
+    """The most frequent words and their counts, ``COMMON`` at most: all that reach some count."""
+    cuts = sorted({int(2 ** (k / 4)) for k in range(252)})
+    reached = counts.agg(*(F.count_if(F.col("n") >= cut) for cut in cuts)).first()
+    least = next((cut for cut, words in zip(cuts, reached) if words <= COMMON), None)
+    return sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word)) if least else []
+
+
 def ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDINGS
 
@@ -203,7 +211,7 @@ def score_documents(documents: DataFrame, held_out: str = "held_out", rounds: in
     texts = documents.select("doc_id", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col("text").cast("string").cast("binary").alias("text"))
     counts = written(spark, word_counts(texts.where("not held_out")), "word_counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    common = common_words(counts)
     mass = unit_masses(counts, common)
     model = Model(mass, next((i for i, r in enumerate(common[:OWN]) if r.word == END), OWN + ending(END)))
     units = written(spark, encoded(texts, common), "text_units")
