@@ -99,12 +99,13 @@ class Shard:
         order = np.argsort(keys)
         self.keys, self.impact = np.append(keys[order], np.iinfo(np.int64).max), np.append(impact[order], 0)
         longest = int(np.bincount(term).max()) if len(term) else 1
-        self.peaks = [np.arange(len(self.keys))]  # level j: where the largest of the 2^j impacts from here on is
-        for j in range(longest.bit_length() - 1):
-            left = self.peaks[-1]
-            right = np.append(left[1 << j :], np.repeat(left[-1], 1 << j))
-            self.peaks.append(np.where(self.impact[right] > self.impact[left], right, left))
-        self.peaks = np.stack(self.peaks)
+        levels = int(np.bincount(term).max()).bit_length() if len(term) else 1
+        self.peaks = np.empty((levels, len(self.keys)), np.int32)  # level j: where the largest of the 2^j impacts from here on is
+        self.peaks[0] = np.arange(len(self.keys))
+        for j in range(1, levels):
+            left, half = self.peaks[j - 1], 1 << (j - 1)
+            right = np.append(left[half:], np.repeat(left[-1], half))
+            self.peaks[j] = np.where(self.impact[right] > self.impact[left], right, left)
 
     def peak(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Where each stretch of a posting list has its largest impact; an empty one has the added zero's place."""
