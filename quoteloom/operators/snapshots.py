@@ -38,8 +38,12 @@ def minute_snapshots(
     updates: DataFrame,
     keys: Sequence[str],
     until: Column,
+    since: Column | None = None,
 ) -> DataFrame:
-    """``snapshot_ts`` + update columns, one row per (boundary, key) seen so far."""
+    """``snapshot_ts`` + update columns, one row per (boundary, key) seen so far.
+
+    ``since`` leaves out earlier boundaries.
+    """
     keys = list(keys)
     rest = ["seq"] + [c for c in updates.columns if c not in keys and c != "seq"]
     last = (
@@ -48,7 +52,10 @@ def minute_snapshots(
         .agg(F.max(F.struct(*rest)).alias("__r"))
     )
     nxt = F.lead("__from").over(Window.partitionBy(*keys).orderBy("__from"))
-    spans = last.withColumn("__to", F.coalesce(nxt - one_minute(), until)).where(
+    spans = last.withColumn("__to", F.coalesce(nxt - one_minute(), until))
+    if since is not None:
+        spans = spans.withColumn("__from", F.greatest("__from", since))
+    spans = spans.where(
         F.col("__from") <= F.least(F.col("__to"), until)
     )
     exploded = spans.select(

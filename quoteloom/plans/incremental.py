@@ -1,106 +1,29 @@
 """Restartable batch jobs that carry keyed state between runs.
 
-The stored latest running bar of each (instrument, tenor) is all the state
-the price rules need: its ``ts`` is the key's latest accepted event time,
-which is the running maximum the late rule compares with, and its
-``minute``/``open``/``high``/``low`` seed the bar still open. A run therefore
-reads only its own new lines plus that small table, and writes a new
-version of each table; a rerun of the same run rewrites the same version.
+A run reads only its own new lines and the latest bars that the run before it
+stored, and commits all its tables at once; a repeated run leaves the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.operators import bars as bar_ops
-from quoteloom.operators.late import flag_late
-from quoteloom.operators.latest import latest_by_seq
+from quoteloom.operators.updates import STATE_COLUMNS
 from quoteloom.plans import pipeline
-from quoteloom.plans.storage import new_output_dir, stored
+from quoteloom.plans.pricing import price_step
+from quoteloom.plans.storage import new_output_dir
+from quoteloom.sources.store import Store
 from quoteloom.sources.tables import read_fix_lines
 
-STATE_COLUMNS = ["seq", "arrival_ts", "ts", "minute", "instrument", "tenor", "open", "high", "low", "close"]
-BAR_TABLE_COLUMNS = ["seq", "minute", "instrument", "tenor", "open", "high", "low", "close"]
-KEYS = ["instrument", "tenor"]
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def seeded_running_bars(state: DataFrame | None, raw: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Running bars of the accepted quotes of ``raw``, continuing from ``state``.
-
-    Quotes at or below a key's stored seq are replays and are skipped; the
-    late rule compares with the larger of the stored time and the running
-    maximum of the new quotes; a bar in the stored minute continues the
-    stored open, high and low. With ``spark`` given, the classified lines
-    are saved once so that the scans over them do not decode twice.
-    """
-    classified = pipeline.classify_lines(raw)
-    if spark is not None:
-        classified = stored(spark, classified)
-    valid = pipeline.valid_quotes(classified)
-    if state is None:
-        accepted = pipeline.accepted_of(flag_late(valid))
-        return bar_ops.running_ohlc(accepted)
-    seed = state.select(
-        *KEYS,
-        F.col("seq").alias("__s_seq"),
-        F.col("ts").alias("__s_ts"),
-        F.col("minute").alias("__s_minute"),
-        F.col("open").alias("__s_open"),
-        F.col("high").alias("__s_high"),
-        F.col("low").alias("__s_low"),
-    )
-    fresh = valid.join(seed, on=KEYS, how="left").where(
-        F.col("__s_seq").isNull() | (F.col("seq") > F.col("__s_seq"))
-    )
-    flagged = flag_late(fresh)
-    accepted = flagged.where(
-        ~F.col("late") & (F.col("__s_ts").isNull() | (F.col("ts") >= F.col("__s_ts")))
-    )
-    running = bar_ops.running_ohlc(accepted.select(*valid.columns)).join(seed, on=KEYS, how="left")
-    same = F.col("minute") == F.col("__s_minute")
-    return running.select(
-        "seq",
-        "arrival_ts",
-        "ts",
-        "minute",
-        "instrument",
-        "tenor",
-        F.when(same, F.col("__s_open")).otherwise(F.col("open")).alias("open"),
-        F.when(same, F.greatest("__s_high", "high")).otherwise(F.col("high")).alias("high"),
-        F.when(same, F.least("__s_low", "low")).otherwise(F.col("low")).alias("low"),
-        "close",
-    )
-
-
-def _version(path: str, n: int) -> str:
-    return os.path.join(path, f"v={n:06d}")
-
-
-def run_increment(
-    spark: SparkSession,
-    raw: DataFrame,
-    tables: str,
-    run: int,
-) -> None:
-    """One run: read state version ``run - 1``, write state and bars version ``run``."""
-    state = spark.read.parquet(_version(f"{tables}/state", run - 1)) if run > 0 else None
-    old_bars = spark.read.parquet(_version(f"{tables}/bars", run - 1)) if run > 0 else None
-    running = seeded_running_bars(state, raw, spark)
-    running.write.mode("overwrite").parquet(_version(f"{tables}/updates", run))
-    updates = spark.read.parquet(_version(f"{tables}/updates", run))
-    changes = updates.select(*STATE_COLUMNS)
-    new_state = latest_by_seq(state.unionByName(changes) if state is not None else changes, KEYS)
-    new_state.write.mode("overwrite").parquet(_version(f"{tables}/state", run))
-    bar_rows = updates.select(*BAR_TABLE_COLUMNS)
-    merged = latest_by_seq(
-        old_bars.unionByName(bar_rows) if old_bars is not None else bar_rows, ["instrument", "tenor", "minute"]
-    )
-    merged.write.mode("overwrite").parquet(_version(f"{tables}/bars", run))
+def run_increment(spark: SparkSession, raw: DataFrame, folder: str, run: int) -> Store:
+    """Run number ``run``: prices lines that arrived after those of all earlier runs."""
+    return price_step(Store(spark, folder, before=run), run, pipeline.classify_lines(raw))
 
 
 def session_cut(lines: DataFrame) -> dt.datetime:
@@ -125,10 +48,8 @@ def incremental_bar_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime
     cut_us = ((cut or session_cut(lines)) - EPOCH) // dt.timedelta(microseconds=1)
     cut_lit = F.timestamp_micros(F.lit(cut_us))
     run_increment(spark, lines.where(F.col("arrival_ts") < cut_lit), tables, 0)
-    run_increment(spark, lines.where(F.col("arrival_ts") >= cut_lit), tables, 1)
-    return spark.read.parquet(_version(f"{tables}/bars", 1)).select(
-        "minute", "instrument", "tenor", "open", "high", "low", "close"
-    )
+    after = run_increment(spark, lines.where(F.col("arrival_ts") >= cut_lit), tables, 1)
+    return after.read("bars").select("minute", "instrument", "tenor", "open", "high", "low", "close")
 
 
 def latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +63,4 @@ def latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         hi = F.timestamp_micros(F.lit(start + 3_600_000_000))
         batch = lines.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
         run_increment(spark, batch, tables, run)
-    return spark.read.parquet(_version(f"{tables}/state", len(hours) - 1)).select(*STATE_COLUMNS)
+    return Store(spark, tables).read("latest_bars").select(*STATE_COLUMNS)

@@ -118,6 +118,19 @@ def accepted_quotes(raw: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame:
 # Conflated mode ----------------------------------------------------------
 
 
+def undecodable_lines(raw: DataFrame) -> DataFrame:
+    """Reject rows of the lines that don't decode, one per seq."""
+    return distinct_by_seq(
+        raw.where(is_undecodable(F.col("line"))).select(
+            "feed",
+            "seq",
+            "arrival_ts",
+            F.lit("undecodable").alias("reason"),
+            _first_bad_token(F.col("line")).alias("detail"),
+        )
+    )
+
+
 def conflated_classified(
     raw: DataFrame, interval: str = "1 second", bucket: Column | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -129,16 +142,7 @@ def conflated_classified(
     """
     packets = conflate_packets(raw, interval, bucket)
     classified = classify_typed(typed_packets(packets))
-    undecodable = distinct_by_seq(
-        raw.where(is_undecodable(F.col("line"))).select(
-            "feed",
-            "seq",
-            "arrival_ts",
-            F.lit("undecodable").alias("reason"),
-            _first_bad_token(F.col("line")).alias("detail"),
-        )
-    )
-    return packets, classified, undecodable
+    return packets, classified, undecodable_lines(raw)
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------

@@ -93,10 +93,13 @@ class Store:
         listing.write.mode("overwrite").text(self._listing(step))
         return Store(self.spark, self.folder, step + 1)
 
-    def upserted(self, table: str, changes: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-        """The latest row by ``seq`` per key, for those groups of keys that ``changes`` touches, ready to commit."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+    def upserted(self, table: str, changes: DataFrame, keys: Sequence[str], part: Column | None = None) -> DataFrame:
+        """The latest row by ``seq`` per key, in those parts that ``changes`` touches, ready to commit.
+
+        ``part`` follows from the keys; by default it is one of ``BUCKETS`` groups of keys.
+        """
+        part = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string") if part is None else part
         if table in self.tables:
-            touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+            touched = [r[0] for r in changes.select(part).distinct().collect()]
             changes = self.read(table, touched).unionByName(changes)
-        return latest_by_seq(changes, keys).withColumn("part", bucket)
+        return latest_by_seq(changes, keys).withColumn("part", part)
