@@ -118,13 +118,14 @@ FROM caccepted GROUP BY ALL
 """
 
 
-def _packets(bucket: str, select: str) -> str:
+def with_packets(bucket: str, select: str) -> str:
+    """A full DuckDB query: the conflated packets' CTEs followed by ``select``."""
     return with_classified(_PACKETS_SQL.replace("{bucket}", bucket) + select)
 
 
-CONFLATED_MINUTE_BARS_SQL = _packets(SECOND_BUCKET, _BARS_OF_ACCEPTED)
-CONFIGURED_CONFLATION_BARS_SQL = _packets(CONFIGURED_BUCKET, _BARS_OF_ACCEPTED)
-CONFLATION_LOSS_SQL = _packets(
+CONFLATED_MINUTE_BARS_SQL = with_packets(SECOND_BUCKET, _BARS_OF_ACCEPTED)
+CONFIGURED_CONFLATION_BARS_SQL = with_packets(CONFIGURED_BUCKET, _BARS_OF_ACCEPTED)
+CONFLATION_LOSS_SQL = with_packets(
     SECOND_BUCKET,
     """
     , per AS (
@@ -142,6 +143,6 @@ CONFLATION_LOSS_SQL = _packets(
     FROM per GROUP BY feed HAVING sum(lines) > 0
     """,
 )
-CONFLATED_REJECTS_SQL = _packets(
+CONFLATED_REJECTS_SQL = with_packets(
     SECOND_BUCKET, (Path(__file__).with_name("conflated_rejects.sql")).read_text(encoding="utf-8")
 )

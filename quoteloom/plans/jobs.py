@@ -3,7 +3,8 @@
 Each job classifies every line once and persists that intermediate result
 as a table under the checkpoint folder, so the dead-letter table and the
 price tables are cut from one scan and one decode, and a lost executor
-re-reads stored files instead of recomputing the lineage.
+re-reads stored files instead of recomputing the lineage. Results go to a
+folder that the caller names, or to a new one.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from quoteloom.operators import reports as report_ops
 from quoteloom.operators import snapshots as snapshot_ops
 from quoteloom.operators.quotes import QUOTE_COLUMNS
 from quoteloom.plans import pipeline
-from quoteloom.plans.storage import new_output_dir
+from quoteloom.plans.storage import new_output_dir, written
+from quoteloom.sources.store import Store
 from quoteloom.sources.tables import read_fix_lines
 from quoteloom.functions.text import utc_format
 
 BAR_COLUMNS = ["minute", "instrument", "tenor", "open", "high", "low", "close"]
 
 
-def stage_lines(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+def stage_lines(spark: SparkSession, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Classify lines, apply the late rule, store the outcome; return (stored outcomes, rejects).
 
     The classified lines are written first, so the decode runs once and the
@@ -32,8 +34,7 @@ def stage_lines(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFram
     table has one row per distinct non-space-only line: quote columns, mid,
     ``reason`` (null if accepted, ``late`` for late quotes).
     """
-    pipeline.classify_lines(raw).write.mode("overwrite").parquet(f"{out}/classified")
-    classified = spark.read.parquet(f"{out}/classified")
+    classified = written(spark, pipeline.classify_lines(raw), "classified")
     flagged = pipeline.quote_outcomes(classified)
     valid_rows = flagged.select(
         *QUOTE_COLUMNS,
@@ -47,84 +48,72 @@ def stage_lines(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFram
     invalid_rows = classified.where(F.col("reason").isNotNull()).select(
         *QUOTE_COLUMNS, F.lit(None).cast("decimal(21,9)").alias("mid"), "reason", "detail"
     )
-    valid_rows.unionByName(invalid_rows).write.mode("overwrite").parquet(f"{out}/outcomes")
-    stored = spark.read.parquet(f"{out}/outcomes")
-    rejects = stored.where(F.col("reason").isNotNull()).select(*pipeline.REJECT_COLUMNS)
-    return stored, rejects
+    outcomes = written(spark, valid_rows.unionByName(invalid_rows), "outcomes")
+    rejects = outcomes.where(F.col("reason").isNotNull()).select(*pipeline.REJECT_COLUMNS)
+    return outcomes, rejects
 
 
-def accepted_rows(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("reason").isNull()).select(*QUOTE_COLUMNS, "mid")
+def accepted_rows(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("reason").isNull()).select(*QUOTE_COLUMNS, "mid")
 
 
-def minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines to one-minute bars; writes the dead-letter table and bars partitioned by date."""
-    out = new_output_dir(spark, "minute_bars")
-    stored, rejects = stage_lines(spark, read_fix_lines(spark, data_dir), out)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    bars = bar_ops.ohlc_bars(accepted_rows(stored)).withColumn("date", bar_ops.utc_date(F.col("minute")))
-    bars.write.mode("overwrite").partitionBy("date").parquet(f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars").select(*BAR_COLUMNS)
+def _replace(spark: SparkSession, job: str, folder: str | None, tables: dict[str, tuple[DataFrame, str]]) -> Store:
+    """Puts new tables, cut into UTC days of the named columns, in the place of those in ``folder``, all at once."""
+    store = Store(spark, folder or new_output_dir(spark, job))
+    dated = {name: rows.withColumn("part", F.date_format(bar_ops.utc_date(F.col(ts)), "yyyyMMdd")) for name, (rows, ts) in tables.items()}
+    return store.commit(store.step + 1, dated, {name: ["*"] for name in tables})
 
 
-def curve_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines to the stored running tenor-curve updates, partitioned by date."""
-    out = new_output_dir(spark, "curve_updates")
-    stored, _ = stage_lines(spark, read_fix_lines(spark, data_dir), out)
-    curves = curve_ops.tenor_curve(accepted_rows(stored))
-    curves.withColumn("date", bar_ops.utc_date(F.col("ts"))).write.mode("overwrite").partitionBy("date").parquet(
-        f"{out}/curves"
-    )
-    return spark.read.parquet(f"{out}/curves").select(*curves.columns)
+def minute_bars_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw lines to one-minute bars; stores the bars and the dead-letter table in ``folder``, in place of earlier ones."""
+    outcomes, rejects = stage_lines(spark, read_fix_lines(spark, data_dir))
+    bars = bar_ops.ohlc_bars(accepted_rows(outcomes))
+    return _replace(spark, "minute_bars", folder, {"rejects": (rejects, "arrival_ts"), "bars": (bars, "minute")}).read("bars").select(*BAR_COLUMNS)
+
 
+def curve_updates_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw lines to the stored running tenor-curve updates."""
+    outcomes, _ = stage_lines(spark, read_fix_lines(spark, data_dir))
+    return _replace(spark, "curve_updates", folder, {"curves": (curve_ops.tenor_curve(accepted_rows(outcomes)), "ts")}).read("curves")
 
-def reject_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the full dead-letter table; returns reject counts per feed and reason."""
-    out = new_output_dir(spark, "reject_log")
-    _, rejects = stage_lines(spark, read_fix_lines(spark, data_dir), out)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    stored = spark.read.parquet(f"{out}/rejects")
-    return stored.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("count"))
 
+def reject_log_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the full dead-letter table; returns reject counts per feed and reason."""
+    _, rejects = stage_lines(spark, read_fix_lines(spark, data_dir))
+    kept = _replace(spark, "reject_log", folder, {"rejects": (rejects, "arrival_ts")}).read("rejects")
+    return kept.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("count"))
 
-def quote_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores accepted typed quotes partitioned by UTC date, and the rejected lines."""
-    out = new_output_dir(spark, "quote_store")
-    stored, rejects = stage_lines(spark, read_fix_lines(spark, data_dir), out)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    quotes = accepted_rows(stored).withColumn("date", bar_ops.utc_date(F.col("ts")))
-    quotes.write.mode("overwrite").partitionBy("date").parquet(f"{out}/quotes")
-    return spark.read.parquet(f"{out}/quotes").select(*QUOTE_COLUMNS, "mid", "date")
 
+def quote_store_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores accepted typed quotes by UTC date, and the rejected lines."""
+    outcomes, rejects = stage_lines(spark, read_fix_lines(spark, data_dir))
+    quotes = accepted_rows(outcomes).withColumn("date", bar_ops.utc_date(F.col("ts")))
+    return _replace(spark, "quote_store", folder, {"rejects": (rejects, "arrival_ts"), "quotes": (quotes, "ts")}).read("quotes").select(*QUOTE_COLUMNS, "mid", "date")
 
-def snapshot_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def snapshot_report_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The whole replay: per-minute bar and curve reports of every key's latest state.
 
-    Writes the dead-letter table, the bar and curve update tables, and one
-    tab-separated report file per boundary (bars header and lines, then the
-    curves header and lines). Reports are written by boundary with dynamic
-    partition overwrite, so rerunning a boundary replaces its report.
+    Stores the dead-letter table, the bar and curve update tables and the
+    report lines in ``folder``, and under its ``reports`` one tab-separated
+    text per boundary (bars header and lines, then the curves header and
+    lines). A rerun replaces the tables at once and each boundary's report as a
+    whole; a failed one leaves them.
     """
-    out = new_output_dir(spark, "snapshot_reports")
     raw = read_fix_lines(spark, data_dir)
-    stored, rejects = stage_lines(spark, raw, out)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    accepted = accepted_rows(stored)
-    bar_ops.running_ohlc(accepted).write.mode("overwrite").parquet(f"{out}/bar_updates")
-    curve_ops.tenor_curve(accepted).write.mode("overwrite").parquet(f"{out}/curve_updates")
-    bar_updates = spark.read.parquet(f"{out}/bar_updates")
-    curve_updates = spark.read.parquet(f"{out}/curve_updates")
+    outcomes, rejects = stage_lines(spark, raw)
+    accepted = accepted_rows(outcomes)
+    bar_updates = written(spark, bar_ops.running_ohlc(accepted), "bar_updates")
+    curve_updates = written(spark, curve_ops.tenor_curve(accepted), "curve_updates")
 
     until = snapshot_ops.default_until(raw)
     bar_snaps = snapshot_ops.minute_snapshots(bar_updates, ["instrument", "tenor"], until)
     curve_snaps = snapshot_ops.minute_snapshots(curve_updates, ["instrument"], until)
     lines = report_ops.report_lines(bar_snaps, curve_snaps, carry=["snapshot_ts"])
-    lines.write.mode("overwrite").parquet(f"{out}/report_lines")
-    stored_lines = spark.read.parquet(f"{out}/report_lines")
-
-    boundaries = boundary_table(raw, until)
-    write_boundary_reports(stored_lines, boundaries, f"{out}/reports")
-    return stored_lines.select("snapshot_ts", "report", "key", "text")
+    tables = {"rejects": (rejects, "arrival_ts"), "bar_updates": (bar_updates, "ts"), "curve_updates": (curve_updates, "ts"), "report_lines": (lines, "snapshot_ts")}
+    store = _replace(spark, "snapshot_reports", folder, tables)
+    write_boundary_reports(store.read("report_lines"), boundary_table(raw, until), f"{store.folder}/reports")
+    return store.read("report_lines").select("snapshot_ts", "report", "key", "text")
 
 
 def boundary_table(raw: DataFrame, until) -> DataFrame:

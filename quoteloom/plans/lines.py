@@ -276,8 +276,13 @@ PUBLISH_REPORTS_SQL = pipeline.with_classified(
     """
     + _REPORT_SQL.replace("{carry}", "")
 )
-SNAPSHOT_REPORT_SQL = pipeline.with_classified(
-    f""", bupdates AS ({RUNNING_OHLC_SELECT}), cupdates AS ({TENOR_CURVE_SELECT}), {_BOUNDARIES},
+
+
+def snapshot_reports_select(accepted: str = "accepted") -> str:
+    """CTEs and select for the report lines of every boundary, over a CTE of accepted quotes."""
+    bars, curves = (select.replace("FROM accepted", f"FROM {accepted}") for select in (RUNNING_OHLC_SELECT, TENOR_CURVE_SELECT))
+    return (
+        f""", bupdates AS ({bars}), cupdates AS ({curves}), {_BOUNDARIES},
     rbars AS (
       SELECT b.snapshot_ts, u.* FROM boundaries b JOIN bupdates u ON u.arrival_ts < b.snapshot_ts
       QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument, u.tenor ORDER BY u.seq DESC) = 1
@@ -287,5 +292,8 @@ SNAPSHOT_REPORT_SQL = pipeline.with_classified(
       QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument ORDER BY u.seq DESC) = 1
     )
     """
-    + _REPORT_SQL.replace("{carry}", "snapshot_ts,")
-)
+        + _REPORT_SQL.replace("{carry}", "snapshot_ts,")
+    )
+
+
+SNAPSHOT_REPORT_SQL = pipeline.with_classified(snapshot_reports_select())

@@ -69,10 +69,11 @@ def _snapshots(store: Store, new: dict[str, DataFrame], first: int, complete: in
     """Snapshots, report lines and reports of the boundaries up to ``complete`` that no earlier step published."""
     spark, until = store.spark, complete // MINUTE * MINUTE
     since = store.read("progress").first()[0] + MINUTE if "progress" in store.tables else first // MINUTE * MINUTE + MINUTE
-    if until < since:
-        return {}
     rows = {name: store.read(name).unionByName(added) if name in store.tables else added for name, added in new.items()}
     bars, curves = (minute_snapshots(rows[name], keys, _moment(until), _moment(since)) for name, keys in (("latest_bars", ["instrument", "tenor"]), ("latest_curves", ["instrument"])))
+    if until < since:  # no boundary passed, but the tables are there
+        bars, curves = bars.limit(0), curves.limit(0)
+        return {"bar_snapshots": bars, "curve_snapshots": curves, "report_lines": report_lines(bars, curves, carry=["snapshot_ts"])}
     bars, curves = stored(spark, bars), stored(spark, curves)
     lines = stored(spark, report_lines(bars, curves, carry=["snapshot_ts"]))
     boundaries = spark.range(1).select(F.explode(F.sequence(_moment(since), _moment(until), one_minute())).alias("snapshot_ts"))
@@ -90,9 +91,7 @@ def conflated_step(store: Store, step: int, lines: DataFrame, last: bool = False
     spark = store.spark
     lines = lines.select("feed", "seq", "arrival_ts", "line")
     lines = stored(spark, lines.unionByName(store.read("open_lines")) if "open_lines" in store.tables else lines)
-    span = arrivals(lines)
-    if span is None:
-        return store
+    span = arrivals(lines) or (0, 0)
     closed = (span[1] // MINUTE + 1) * MINUTE if last else span[1] // SECOND * SECOND
     ready = lines.where(F.col("arrival_ts") < _moment(closed))
     packets = stored(spark, conflate_packets(ready, "1 second"))
