@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.scan import DEFAULT_CHUNK, Running, chunk_of, running_extrema
@@ -24,13 +24,14 @@ LATE_KEYS = ("instrument", "tenor")
 def flag_late(
     quotes: DataFrame,
     keys: Sequence[str] = LATE_KEYS,
-    chunk: str = DEFAULT_CHUNK,
+    chunk: str | Column = DEFAULT_CHUNK,
 ) -> DataFrame:
     """Add ``late`` and ``ts_high`` (the key's running max event time, this quote included).
 
-    Expects one row per ``seq`` (replayed copies removed).
+    Expects one row per ``seq`` (replayed copies removed). ``chunk`` is a width
+    of arrival time, or a column that never decreases along ``seq``.
     """
-    staged = quotes.withColumn("__chunk", chunk_of(F.col("arrival_ts"), chunk))
+    staged = quotes.withColumn("__chunk", chunk_of(F.col("arrival_ts"), chunk) if isinstance(chunk, str) else chunk)
     scanned = running_extrema(
         staged, keys, "__chunk", ["seq"], [Running("ts_high", "max", F.col("ts"))]
     )

@@ -64,7 +64,7 @@ def price_updates(valid: DataFrame, state: DataFrame | None = None, by: Sequence
     curves = running_extrema(bars, [*by, "instrument"], "__chunk", ["seq"], runs).join(closes, [*by, "instrument"], "left")
     none = F.lit(0).cast(PRICE)
     priced = curves.select(*bars.columns, *(F.coalesce(F.col(f"__new_{c}.mid").cast(PRICE), f"__{c}", none).alias(c) for c in CURVE_PRICES))
-    return priced.unionByName(flagged.where("late"), allowMissingColumns=True).select(*(c for c in UPDATE_COLUMNS if c in priced.columns))
+    return priced.unionByName(flagged.where("late"), allowMissingColumns=True).select(*UPDATE_COLUMNS)
 
 
 def latest_bars_of(updates: DataFrame, *by: str) -> DataFrame:

@@ -46,14 +46,14 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     return distinct_by_seq(classify_each_line(raw))
 
 
-def classify_each_line(raw: DataFrame) -> DataFrame:
+def classify_each_line(raw: DataFrame, *keep: str) -> DataFrame:
     """One row per non-space-only line: typed quote columns, ``reason`` and ``detail``.
 
     ``reason`` is null for a valid quote, else undecodable, bad_tenor,
     bad_date, incomplete or bad_price (the first failed check). The five
     quote tags are read from the line with code-generated regular
     expressions; a line is a packet of its own, so its last value per tag is
-    the packet's value.
+    the packet's value. ``keep`` names further columns to carry along.
     """
     line = F.col("line")
     texts = raw.where(~is_space_only(line)).select(
@@ -61,6 +61,7 @@ def classify_each_line(raw: DataFrame) -> DataFrame:
         "seq",
         "arrival_ts",
         "line",
+        *keep,
         is_undecodable(line).alias("__undecodable"),
         line_tag_value(line, DEFAULT_TAGS["ts"]).alias("ts_text"),
         line_tag_value(line, DEFAULT_TAGS["bid"]).alias("bid_text"),
@@ -72,6 +73,7 @@ def classify_each_line(raw: DataFrame) -> DataFrame:
     reason, detail = reject_reason(typed)
     classified = typed.select(
         *QUOTE_COLUMNS,
+        *keep,
         F.when(F.col("__undecodable"), F.lit("undecodable")).otherwise(reason).alias("reason"),
         F.when(F.col("__undecodable"), _first_bad_token(F.col("line"))).otherwise(detail).alias("detail"),
     )
