@@ -278,11 +278,10 @@ PUBLISH_REPORTS_SQL = pipeline.with_classified(
 )
 
 
-def snapshot_reports_select(accepted: str = "accepted") -> str:
-    """CTEs and select for the report lines of every boundary, over a CTE of accepted quotes."""
+def snapshot_states(accepted: str = "accepted") -> str:
+    """CTEs rbars and rcurves: the latest bars and curves at every boundary, from a CTE of accepted quotes."""
     bars, curves = (select.replace("FROM accepted", f"FROM {accepted}") for select in (RUNNING_OHLC_SELECT, TENOR_CURVE_SELECT))
-    return (
-        f""", bupdates AS ({bars}), cupdates AS ({curves}), {_BOUNDARIES},
+    return f""", bupdates AS ({bars}), cupdates AS ({curves}), {_BOUNDARIES},
     rbars AS (
       SELECT b.snapshot_ts, u.* FROM boundaries b JOIN bupdates u ON u.arrival_ts < b.snapshot_ts
       QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument, u.tenor ORDER BY u.seq DESC) = 1
@@ -292,8 +291,7 @@ def snapshot_reports_select(accepted: str = "accepted") -> str:
       QUALIFY row_number() OVER (PARTITION BY b.snapshot_ts, u.instrument ORDER BY u.seq DESC) = 1
     )
     """
-        + _REPORT_SQL.replace("{carry}", "snapshot_ts,")
-    )
 
 
-SNAPSHOT_REPORT_SQL = pipeline.with_classified(snapshot_reports_select())
+SNAPSHOT_LINES_SELECT = _REPORT_SQL.replace("{carry}", "snapshot_ts,")
+SNAPSHOT_REPORT_SQL = pipeline.with_classified(snapshot_states() + SNAPSHOT_LINES_SELECT)
