@@ -40,6 +40,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html")).withColumn("digest", F.sha1("html"))
     copies = pages.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1 and kept is not null")
+    # Stored, so that the planner knows its size and moves the pages only where it is large.
+    copies = written(pages.sparkSession, copies, "repeated_pages")
     field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
     revisits = F.coalesce(F.col("kept") > F.coalesce("page_id", F.col("kept") - 1), F.lit(False))
     url = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
