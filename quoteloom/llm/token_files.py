@@ -70,10 +70,15 @@ def count_ids(blocks: DataFrame, vocabulary_size: int) -> np.ndarray:
     """How often each id occurs in all blocks: at most one row an id reaches the driver."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(vocabulary_size, np.int64)
+        counts, held, size = np.zeros(vocabulary_size, np.int64), [], 0
         for batch in batches:
             for ids in batch.column(0):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), id_type(vocabulary_size)), minlength=vocabulary_size)
+                held.append(ids.as_buffer())
+                size += len(held[-1])
+                if size > AT_ONCE:
+                    counts += np.bincount(np.frombuffer(b"".join(held), id_type(vocabulary_size)), minlength=vocabulary_size)
+                    held, size = [], 0
+        counts += np.bincount(np.frombuffer(b"".join(held), id_type(vocabulary_size)), minlength=vocabulary_size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 

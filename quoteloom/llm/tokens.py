@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-CACHE_BYTES = 100_000_000  # of each of a Python worker's two dictionaries
+CACHE_BYTES = 100_000_000  # of each of a Python worker's dictionaries
 ENTRY_BYTES = 200  # what a dictionary entry takes besides its characters and ids
-SLICE = 200_000  # words looked up at once, so that one huge text stays within the cache
 #: Letters that have one lower-case form and never combine, then ASCII signs and digits.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~]*)")
 
@@ -31,6 +32,23 @@ def tokenizer_text(path: str | None, name: str) -> str:
         return file.read()
 
 
+class Found(dict):
+    """Remembers what ``find`` gives for a text, and forgets all when it grows too large."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.size = find, 0
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.find(text)
+        if self.size > CACHE_BYTES:
+            self.clear()
+            self.size = 0
+        self[text] = ids
+        self.size += len(text) + len(ids) + ENTRY_BYTES
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without truncation, padding or added tokens."""
 
@@ -44,47 +62,44 @@ class TextEncoder:
         probe = ["Word", "next,", "3", "(x)", "Élan-"]
         self.drops_blanks = all(self._ids(blank.join(probe)) == b"".join(map(self._ids, probe)) for blank in (" ", "  ", "\n"))
         self.in_byte_letters = str.maketrans({byte: letter for byte, letter in enumerate(byte_letters())})
-        self.splits_signs = all(self._ids(f"{w}{s}") == self._word(w.lower()) + self._ids(s) for w in ("Word", "Élan") for s in ("", ",", "-3)"))
-        self.known, self.size, self.parts, self.parts_size = {"": b""}, 0, {"": b""}, 0
+        self.splits_signs = all(self._ids(f"{w}{s}") == self._letters(w.lower()) + self._ids(s) for w in ("Word", "Élan") for s in ("", ",", "-3)"))
+        western = list(map(chr, range(33, 256)))
+        self.ignores_case = self.splits_signs and all(self._ids(c) == self._ids(c.lower()) for c in western)
+        self.letters, self.signs = Found(self._letters), Found(self._ids)
+        self.words = Found(self._word if self.splits_signs else self._ids)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, letters: str) -> bytes:
+    def _letters(self, letters: str) -> bytes:
         """A lower-case word's ids, without the normalising and splitting that it doesn't need."""
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(self.in_byte_letters)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-
-    def _part(self, part: str, find) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            if self.parts_size > CACHE_BYTES:
-                self.parts, self.parts_size = {"": b""}, 0
-            self.parts[part] = ids = find(part)
-            self.parts_size += len(part) + len(ids) + ENTRY_BYTES
-        return ids
+        tokens = self.tokenizer.model.tokenize(letters)
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def _word(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self._ids(word)
+        letters, signs = plain.groups()
+        return self.letters[letters.lower()] + self.signs[signs] if signs else self.letters[letters.lower()]
 
     def encode(self, text: str) -> bytes:
         if not self.drops_blanks:
             return self._ids(text)
-        words = text.replace("\n", " ").split(" ")
-        if len(words) <= SLICE:
-            return self._encode_words(words)
-        return b"".join(self._encode_words(words[i : i + SLICE]) for i in range(0, len(words), SLICE))
-
-    def _encode_words(self, words: list[str]) -> bytes:
-        if self.size > CACHE_BYTES:
-            self.known, self.size = {"": b""}, 0
-        for word in set(words).difference(self.known):
-            plain = PLAIN_WORD.fullmatch(word) if self.splits_signs else None
-            if plain:
-                ids = self._part(plain[1].lower(), self._word) + self._part(plain[2], self._ids)
-            else:
-                ids = self._ids(word)
-            self.known[word] = ids
-            self.size += len(word) + len(ids) + ENTRY_BYTES
-        return b"".join(map(self.known.__getitem__, words))
+        if self.ignores_case and is_western(text):
+            text = text.lower()  # fewer words to find
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def is_western(text: str) -> bool:
+    """Whether all characters lie before U+0100; these have small forms of one character."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 def byte_letters() -> list[str]:
