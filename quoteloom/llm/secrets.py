@@ -3,9 +3,11 @@
 Candidates are long unbroken values that hold a digit or are assigned to
 anything, and every whole value that is assigned to a credential's name. The forest judges each by its length, how its characters change,
 how much of it is made of the document's own words, the document's path and
-the words beside it. It learns from labelled findings; without any, those
-whose form or context is beyond doubt serve as labels. Keys of the forms that
-providers issue are credentials whatever the forest says.
+the words beside it. It learns from labelled findings. Without any, findings
+whose form or context is beyond doubt are judged by that, and teach the forest
+how credentials are made; it then judges the rest by their characters alone,
+as there is nothing telling around them. Keys of the forms that providers issue
+are credentials whatever the forest says.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ EXAMPLE_PATHS = re.compile(rf"(?i)(?<![^/\\]){_EXAMPLE}(?![^/\\.])")  # whole pa
 NEARBY = 40  # characters before and after a value that count as its neighbours
 BUCKETS = 16  # neighbouring words and path parts count by hash
 SAMPLE = 20_000  # labelled findings that the forest is fitted on at most, half of them credentials
+SHAPE = 9  # features that come from the value's own characters; the others tell what stands around it
 MARK = "[secret]"
 
 
@@ -132,18 +135,28 @@ def fit_forest(findings: DataFrame | None, documents: DataFrame, path: str, samp
     picked = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("seen")).limit((sample + 1) // 2).collect() for label in (0.0, 1.0)]
     most = max(map(len, picked))
     rows = [same[i % len(same)] for same in picked if same for i in range(most)]
-    return Forest(np.array([r.seen for r in rows]), np.array([r.label for r in rows])) if rows else None
+    columns = SHAPE if findings is None else None
+    return Forest(np.array([r.seen[:columns] for r in rows]), np.array([r.label for r in rows])) if rows else None
 
 
-def _scan(documents: DataFrame, forest: Forest | None, path: str, threshold: float, redact: bool) -> DataFrame:
+def judged(found: list[tuple], forest: Forest | None, own_labels: bool) -> np.ndarray:
+    """Each finding's probability, from rows that end with value, text before it, features and sure label."""
+    if not found or forest is None:
+        return np.ones(len(found))
+    sure = forest.probability(np.array([x[-2][: SHAPE if own_labels else None] for x in found]))
+    if own_labels:
+        sure = np.array([p if x[-1] is None else float(x[-1]) for x, p in zip(found, sure)])
+    return np.where([bool(ISSUED.search(x[-4])) for x in found], 1.0, sure)
+
+
+def _scan(documents: DataFrame, forest: Forest | None, path: str, threshold: float, redact: bool, own_labels: bool) -> DataFrame:
     shipped = documents.sparkSession.sparkContext.broadcast(forest)
     others = [c for c in documents.columns if c != "text"] if redact else ["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(i, *x) for i, (text, where) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())) for x in _findings(text, where)]
-            sure = shipped.value.probability(np.array([x[4] for x in found])) if found and shipped.value else np.ones(len(found))
-            sure = np.where([bool(ISSUED.search(x[2])) for x in found], 1.0, sure)
+            sure = judged(found, shipped.value, own_labels)
             if redact:
                 texts = batch.column(2).to_pylist()
                 spans = defaultdict(list)
@@ -175,12 +188,12 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, path:
     and an empty table gives no row. Without any labelled finding every
     candidate counts as a secret.
     """
-    return _scan(documents, fit_forest(findings, documents, path, sample), path, threshold, redact=False)
+    return _scan(documents, fit_forest(findings, documents, path, sample), path, threshold, redact=False, own_labels=findings is None)
 
 
 def redact_secrets(documents: DataFrame, findings: DataFrame | None = None, path: str = "source", threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """The same rows and columns with ``[secret]`` in place of every secret; null texts stay null."""
-    return _scan(documents, fit_forest(findings, documents, path, sample), path, threshold, redact=True)
+    return _scan(documents, fit_forest(findings, documents, path, sample), path, threshold, redact=True, own_labels=findings is None)
 
 
 def scan_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:

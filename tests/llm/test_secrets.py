@@ -85,3 +85,16 @@ def test_pipeline(spark, sf0001):
     ids = [r.doc_id for r in clean.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and 0.5 * docs.count() < len(ids) < docs.count()
     assert {r.doc_id for r in pipeline.pack(spark, clean, sf0001).collect()} == set(ids)
+
+
+def test_keys_without_a_telling_name(spark):
+    """Made-up keys that nothing around them gives away, learned from others that have a name beside them."""
+    rng = random.Random(11)
+    key = lambda: "".join(rng.choices("0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", k=32))
+    slug = lambda: "-".join(rng.choices(["weather", "report", "football", "kitchen", "garden", "2024", "page"], k=4)) + str(rng.randrange(10))
+    named = [(i, f"we set api_key = {key()} and read {slug()} then", "s") for i in range(200)]
+    plain = [(1000 + i, f"we saw {key() if i % 2 else slug()} there", "s") for i in range(200)]
+    found = scan_secrets(spark.createDataFrame(named + plain, "doc_id long, text string, source string")).where("doc_id >= 1000").collect()
+    judged = {r.doc_id: r.is_secret for r in found}
+    keys = [judged.get(1000 + i, False) for i in range(1, 200, 2)]
+    assert sum(keys) > 80 and not any(judged.get(1000 + i, False) for i in range(0, 200, 2))
