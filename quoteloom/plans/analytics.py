@@ -219,22 +219,19 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("instrument", side.alias("side"), "line_quotes", "tick_quotes")
 
 
-def snapshot_requests_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each desk request with the matching curves as of its time.
+def matched_requests(requests: DataFrame, names: DataFrame) -> DataFrame:
+    """A row per desk request and ``instrument`` in ``names`` that it asks for.
 
-    A request matches curve instruments equal to it after trimming spaces and
+    A request matches instruments equal to it after trimming spaces and
     ignoring ASCII case; a null instrument matches all. Matching is an
     equi-join on a normalised key, with the "all" requests joined through a
     wildcard key that every instrument also carries.
     """
-    curves = L.tenor_curve(spark, data_dir)
-    requests = read_table(spark, data_dir, "snapshot_requests")
     wildcard = F.lit("\u0000*")
 
     def norm(c):
         return F.translate(F.btrim(c, F.lit(" ")), ASCII_UPPER, ASCII_LOWER)
 
-    names = curves.select("instrument").distinct()
     name_keys = names.select(
         "instrument", F.explode(F.array(norm(F.col("instrument")), wildcard)).alias("__match")
     )
@@ -244,13 +241,14 @@ def snapshot_requests_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         "requested_ts",
         F.coalesce(norm(F.col("instrument")), wildcard).alias("__match"),
     )
-    probes = req_keys.join(name_keys, on="__match", how="inner").select(
-        F.struct("request_id", "instrument").alias("__probe_id"),
-        "request_id",
-        "desk",
-        "requested_ts",
-        "instrument",
-    )
+    return req_keys.join(name_keys, on="__match", how="inner").select("request_id", "desk", "requested_ts", "instrument")
+
+
+def snapshot_requests_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each desk request with the matching curves as of its time."""
+    curves = L.tenor_curve(spark, data_dir)
+    matched = matched_requests(read_table(spark, data_dir, "snapshot_requests"), curves.select("instrument").distinct())
+    probes = matched.select(F.struct("request_id", "instrument").alias("__probe_id"), "*")
     payload = ["ts", "spot", "m1", "m2", "m3", "y1"]
     found = asof_latest(
         curves,

@@ -7,6 +7,7 @@ stored, and commits all its tables at once; a repeated run leaves the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def run_increment(spark: SparkSession, raw: DataFrame, folder: str, run: int) ->
     return price_step(Store(spark, folder, before=run), run, pipeline.classify_lines(raw))
 
 
+def arrival_hours(lines: DataFrame) -> Iterator[DataFrame]:
+    """The lines of each arrival hour, in order."""
+    hour = F.date_trunc("hour", F.col("arrival_ts"))
+    for (start,) in lines.select(F.unix_micros(hour).alias("h")).distinct().orderBy("h").collect():
+        lo, hi = (F.timestamp_micros(F.lit(us)) for us in (start, start + 3_600_000_000))
+        yield lines.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
+
+
 def session_cut(lines: DataFrame) -> dt.datetime:
     """A cut time inside the session: the whole minute halfway between first and last arrival."""
     row = lines.agg(
@@ -56,11 +65,6 @@ def latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly arrival batches processed in order; the latest-bar table after the last one."""
     tables = new_output_dir(spark, "latest_state")
     lines = read_fix_lines(spark, data_dir)
-    hour = F.date_trunc("hour", F.col("arrival_ts"))
-    hours = [r[0] for r in lines.select(F.unix_micros(hour).alias("h")).distinct().orderBy("h").collect()]
-    for run, start in enumerate(hours):
-        lo = F.timestamp_micros(F.lit(start))
-        hi = F.timestamp_micros(F.lit(start + 3_600_000_000))
-        batch = lines.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
+    for run, batch in enumerate(arrival_hours(lines)):
         run_increment(spark, batch, tables, run)
     return Store(spark, tables).read("latest_bars").select(*STATE_COLUMNS)
