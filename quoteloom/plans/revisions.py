@@ -11,6 +11,7 @@ there are built anew, from the pieces that each arrival minute adds to a bar.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from quoteloom.sources.tables import read_fix_lines
 KEYS = ["instrument", "tenor"]
 PRICES = ["open", "high", "low", "close"]
 BAR_KEYS = [*KEYS, "minute"]
+# More tables that follow from the quotes: (store, quotes, their hours) -> (rows, replaced parts) as a commit takes them.
+Dependents = Callable[[Store, DataFrame, list[str]], tuple[dict[str, DataFrame], dict[str, list[str]]]]
 CHANGE_COLUMNS = [*BAR_KEYS, "change", *PRICES, *(f"old_{c}" for c in PRICES)]
 PRICED_COLUMNS = [*QUOTE_COLUMNS, "mid", "chunk"]
 
@@ -67,14 +70,16 @@ def _with_seeds(highs: DataFrame, name: str) -> DataFrame:
     return highs.withColumn(name, F.max("high").over(earlier))
 
 
-def revise(store: Store, step: int, lines: DataFrame, withdrawn: Column | None = None) -> Store:
+def revise(store: Store, step: int, lines: DataFrame, withdrawn: Column | None = None, dependents: Dependents | None = None) -> Store:
     """Adds ``lines`` to the priced history in ``store`` and takes out stored quotes for which ``withdrawn`` holds.
 
     The first step builds the tables: ``bars``, ``quotes`` (valid ones, with
     ``late``), ``rejects`` and what later steps need. A later one reads its own
     lines and the stored tables. Lines whose seq is stored already change
     nothing, so a repeated step leaves all as it is. ``changes`` lists the bars
-    that the step added, changed or removed.
+    that the step added, changed or removed. ``dependents`` gets the store and
+    the quotes of the arrival hours in question, and returns more tables to
+    change in the same step.
     """
     spark, first = store.spark, "quotes" not in store.tables
     classified = stored(spark, pipeline.classify_lines(lines).withColumn("part", hour_part("arrival_ts")))
@@ -125,16 +130,19 @@ def revise(store: Store, step: int, lines: DataFrame, withdrawn: Column | None =
         bar_hours = _values(minutes, hour_part("minute"))
         others = store.read("pieces", set(store.parts("pieces")) - set(touched))
         rebuilt = stored(spark, _bars(others.unionByName(pieces.drop("part")).join(minutes, BAR_KEYS, "left_semi")))
-        old_bars = store.read("bars", bar_hours)
-        changes = _changes(old_bars.join(minutes, BAR_KEYS, "left_semi"), rebuilt)
+        changes = stored(spark, _changes(store.read("bars", bar_hours).join(minutes, BAR_KEYS, "left_semi"), rebuilt))
+        bar_hours = _values(changes, hour_part("minute"))
+        old_bars, rebuilt = store.read("bars", bar_hours), rebuilt.where(hour_part("minute").isin(bar_hours))
         bars = old_bars.join(minutes, BAR_KEYS, "left_anti").unionByName(rebuilt)
+    tables, replaced = dependents(store, quotes, touched) if dependents else ({}, {})
     return store.commit(
         step,
-        {
+        tables
+        | {
             "quotes": quotes, "highs": seeds.where(F.col("part").isin(hours)).select("part", *KEYS, "chunk", "high", "low"), "pieces": pieces,
             "rejects": rejects.withColumn("part", part), "bars": bars.withColumn("part", hour_part("minute")), "changes": changes.withColumn("part", F.lit("last")),
         },
-        {"quotes": touched, "highs": hours, "pieces": touched, "rejects": touched, "bars": bar_hours, "changes": ["*"]},
+        replaced | {"quotes": touched, "highs": hours, "pieces": touched, "rejects": touched, "bars": bar_hours, "changes": ["*"]},
     )
 
 
