@@ -1,8 +1,9 @@
 """Exact nearest vectors by inner product, with a ball tree per shard.
 
-Vectors are dealt to shards and queries to blocks of bounded size. A first
-pass searches one shard for every query; its k-th score is a floor that the
-search of all other shards shares, so that they skip whole branches.
+Vectors are dealt to shards of bounded size. Each shard's tree is built once
+and the queries stream past it. A first pass searches one shard for every
+query; its k-th score is a floor that the search of all other shards shares, so
+that they skip whole branches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from quoteloom.plans.storage import written
 
 SCALE = 1024
 SHARD = 20_000  # vectors in a shard, about
-QUERIES = 4_000  # queries in a block, about
 LEAF = 256
 NONE = np.iinfo(np.int64).min
 FOUND = "query_id long, vec_id long, score long"
@@ -71,53 +71,65 @@ class Search:
 
 
 def _padded(rows: pd.Series, width: int) -> np.ndarray:
+    """One row per vector; components beyond ``width`` are dropped and missing ones 0."""
     out = np.zeros((len(rows), width))
     for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+        out[i, : len(row)] = row[:width]
     return out
 
 
-def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Searches every shard for the query blocks that name it."""
-
-    def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if vectors.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(max(map(len, side["v"])) for side in (vectors, queries))
-        tree = BallTree(vectors["vec_id"].to_numpy(), _padded(vectors["v"], width))
-        search = Search(queries["query_id"].to_numpy(), _padded(queries["v"], width), queries["floor"].to_numpy(), k)
-        search.visit(tree, np.arange(len(queries)))
-        found = pd.DataFrame({"query_id": np.repeat(search.query_ids, k), "vec_id": search.ids.ravel(), "score": search.scores.ravel()})
-        return found[found["score"] != NONE]
-
-    return vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(run, FOUND)
-
-
-def top_products(vectors: DataFrame, is_query: Column, k: int = 10, shard: int = SHARD, block: int = QUERIES) -> DataFrame:
+def _searched(vectors: DataFrame, queries: DataFrame, shards: int, k: int) -> DataFrame:
+    """The best ``k`` of each query within each shard that a row of ``queries`` names."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, held, tree = None, [], None
+        for batch in batches:
+            for (number, asks), part in batch.groupby(["shard", "asks"]):
+                if number != shard:
+                    shard, held, tree = number, [], None
+                if not asks:
+                    held.append(part)
+                    continue
+                if held:
+                    rows = pd.concat(held)
+                    tree, held = BallTree(rows["id"].to_numpy(), _padded(rows["v"], max(map(len, rows["v"])))), []
+                if tree is not None:
+                    # Components that no vector of the shard has can't change a product.
+                    search = Search(part["id"].to_numpy(), _padded(part["v"], len(tree.centre)), part["floor"].to_numpy(), k)
+                    search.visit(tree, np.arange(len(part)))
+                    found = pd.DataFrame({"query_id": np.repeat(search.query_ids, k), "vec_id": search.ids.ravel(), "score": search.scores.ravel()})
+                    yield found[found["score"] != NONE]
+
+    held = vectors.select("shard", F.lit(False).alias("asks"), F.col("vec_id").alias("id"), "v", F.lit(NONE).alias("floor"))
+    asked = queries.select("shard", F.lit(True).alias("asks"), F.col("query_id").alias("id"), "v", "floor")
+    # Sorted, each shard's vectors come before the queries for it.
+    return held.union(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks").mapInPandas(run, FOUND)
+
+
+def top_products(vectors: DataFrame, is_query: Column, k: int = 10, shard: int = SHARD) -> DataFrame:
     """Returns query_id, rank, vec_id and score: each query's ``k`` largest integer inner products.
 
     Components count as floor(1024 x). Equal scores rank by the smaller vec_id,
     and a query's own vec_id is no candidate. Vectors that are null, hold a
     null or non-finite component, or have no vec_id take no part; shorter ones
     count as filled with zeros. Repeated rows are candidates each, and of rows
-    that share a query's vec_id the smallest vector asks.
+    that share a query's vec_id the smallest vector asks. An empty table gives no
+    row; other columns are left out, whatever their names.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
     rows = written(spark, vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(F.col("vec_id").cast("long"), whole.alias("v")), "vectors")
     queries = rows.where(is_query).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("v").alias("v"))
-    shards, blocks = max(1, -(-rows.count() // shard)), max(1, -(-queries.count() // block))
+    shards = max(1, -(-rows.count() // shard))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "v"), F.lit(shards)).cast("int"))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    home = F.col("block") % shards
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    placed = rows.withColumn("block", each(blocks))
-    first = _searched(placed.where(F.col("shard") == home), queries.withColumns({"shard": home, "floor": F.lit(NONE)}), k)
+    queries = queries.withColumn("home", F.pmod(F.xxhash64("query_id"), F.lit(shards)).cast("int"))
+    first = _searched(rows, queries.select("*", F.col("home").alias("shard"), F.lit(NONE).alias("floor")), shards, k)
     first = written(spark, first, "vectors_first")
     floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
     asked = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NONE)))
-    rest = _searched(placed.where(F.col("shard") != home), asked.withColumn("shard", each(shards)).where(F.col("shard") != home), k)
+    elsewhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != F.col("home"))
+    rest = _searched(rows, elsewhere, shards, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return first.union(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

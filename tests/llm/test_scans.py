@@ -76,7 +76,7 @@ def test_top_products(spark, shard):
     rng = random.Random(3)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.1, rng.gauss(0, 1)]) for _ in range(6)]) for i in range(400)]
     rows += [(401, None), (402, [None, 1.0]), (403, [float("nan")] * 6), (404, [float("inf")] * 6), (405, []), (None, [9.0] * 6), (406, rows[7][1]), (7, rows[7][1]), (500, [1e6] * 6)]
-    got = [tuple(r) for r in top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, shard=shard, block=3 if shard == 90 else 4000).collect()]
+    got = [tuple(r) for r in top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, shard=shard).collect()]
     valid = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
     want = []
     for q, a in valid:
