@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.functions.decode import decode_pairs, is_undecodable, last_tag_value, line_tag_value
 from quoteloom.functions.parse import parse_event_time, parse_price
 from quoteloom.functions.text import minute_text, plain_decimal
 from quoteloom.operators.bars import utc_date
@@ -80,3 +81,13 @@ def test_report_text_and_dates_are_utc(new_york):
     assert row["t"] == "Tue Dec 16 10:00:00 UTC 2014"
     assert row["d"] == dt.date(2014, 12, 16)
     assert (row["a"], row["b"], row["c"]) == ("1.2001", "0", "-118.12")
+
+
+def test_tag_values_are_found_by_text_search(spark):
+    texts = ["A55=x", "A55=x A55=y", "A55==b=c", "xA55=1 B=2", "A55=a=b B=1", "B=1  A55=2", "A55=", "A55=\t\u00e9\n B=A55=3", "=b A55=q  "]
+    line = F.col("line")
+    found = spark.createDataFrame([(t,) for t in texts], "line string").where(~is_undecodable(line))
+    value = line_tag_value(line, "A55")
+    assert [r[0] for r in found.select(value).collect()] == ["x", "y", "", None, "a", "\t\u00e9\n", "q"]
+    assert found.where(~value.eqNullSafe(last_tag_value(decode_pairs(line), "A55"))).count() == 0
+    assert "regexp_extract" not in str(value)
