@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from quoteloom.operators.packets import conflate_packets
+from quoteloom.operators.scan import Running, running_extrema
 from quoteloom.plans import storage
 from quoteloom.sources.tables import FIX_LINES_SCHEMA
 
@@ -24,3 +28,13 @@ def test_tasks_grow_with_the_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert storage.task_count(spark, 0) == cores
     assert storage.task_count(spark, 1000 * storage.ROWS_PER_TASK + 1) == 1001
+
+
+def test_scans_deal_rows_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10)
+    quotes = spark.range(400).selectExpr("id % 3 AS k", "id DIV 100 AS chunk", "id AS seq", "(id * 37) % 101 AS price")
+    scanned = running_extrema(quotes, ["k"], "chunk", ["seq"], [Running("top", "max", F.col("price"))])
+    assert scanned.rdd.getNumPartitions() == max(40, spark.sparkContext.defaultParallelism)
+    plain = F.max("price").over(Window.partitionBy("k").orderBy("seq"))
+    assert scanned.select("seq", "top").exceptAll(quotes.select("seq", plain)).isEmpty()
+    assert scanned.count() == 400
