@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.operators.latest import latest_by_seq
 from quoteloom.operators.scan import Running, chunk_of, running_extrema
 
 
@@ -45,12 +46,7 @@ def minute_snapshots(
     ``since`` leaves out earlier boundaries.
     """
     keys = list(keys)
-    rest = ["seq"] + [c for c in updates.columns if c not in keys and c != "seq"]
-    last = (
-        updates.withColumn("__from", first_visible_boundary(F.col("arrival_ts")))
-        .groupBy(*keys, "__from")
-        .agg(F.max(F.struct(*rest)).alias("__r"))
-    )
+    last = latest_by_seq(updates.withColumn("__from", first_visible_boundary(F.col("arrival_ts"))), [*keys, "__from"])
     nxt = F.lead("__from").over(Window.partitionBy(*keys).orderBy("__from"))
     spans = last.withColumn("__to", F.coalesce(nxt - one_minute(), until))
     if since is not None:
@@ -58,16 +54,11 @@ def minute_snapshots(
     spans = spans.where(
         F.col("__from") <= F.least(F.col("__to"), until)
     )
-    exploded = spans.select(
+    return spans.select(
         F.explode(
             F.sequence("__from", F.least(F.col("__to"), until), one_minute())
         ).alias("snapshot_ts"),
-        *keys,
-        "__r",
-    )
-    return exploded.select(
-        "snapshot_ts",
-        *[F.col(c) if c in keys else F.col(f"__r.{c}") for c in updates.columns],
+        *updates.columns,
     )
 
 

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quoteloom.operators import scan
+from quoteloom.operators.latest import latest_by_seq
 from quoteloom.operators.packets import conflate_packets
 from quoteloom.operators.scan import Running, running_extrema
 from quoteloom.plans import storage
@@ -13,8 +15,12 @@ from quoteloom.sources.tables import FIX_LINES_SCHEMA
 START = dt.datetime(2026, 3, 2, 6)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _exchanges(df):
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    return _plan(df).count("Exchange ")
 
 
 def test_conflation_moves_each_line_once(spark):
@@ -38,3 +44,16 @@ def test_scans_deal_rows_out_by_their_number(spark, monkeypatch):
     plain = F.max("price").over(Window.partitionBy("k").orderBy("seq"))
     assert scanned.select("seq", "top").exceptAll(quotes.select("seq", plain)).isEmpty()
     assert scanned.count() == 400
+
+
+def test_rows_are_summed_up_without_sorting(spark, monkeypatch):
+    quotes = spark.range(60).selectExpr("id % 3 AS k", "id DIV 20 AS chunk", "id AS seq", "CAST(id * 37 % 11 AS DECIMAL(21, 9)) AS mid")
+    summaries = []
+    monkeypatch.setattr(scan, "stored", lambda spark, df: summaries.append(df) or df)
+    runs = [Running("last", "max", F.when(F.col("mid") > 5, F.struct("seq", "mid"))), Running("first", "min", F.struct("seq", "mid"))]
+    scanned = running_extrema(quotes, ["k"], "chunk", ["seq"], runs)
+    assert "SortAggregate" not in _plan(summaries[0])
+    assert "SortAggregate" not in _plan(latest_by_seq(quotes, ["k"]))
+    within = Window.partitionBy("k").orderBy("seq")
+    plain = [F.max(runs[0].expr).over(within), F.min(runs[1].expr).over(within)]
+    assert scanned.select("seq", "last", "first").exceptAll(quotes.select("seq", *plain)).isEmpty()
