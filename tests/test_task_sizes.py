@@ -9,6 +9,7 @@ from quoteloom.operators import scan
 from quoteloom.operators.latest import latest_by_seq
 from quoteloom.operators.packets import conflate_packets
 from quoteloom.operators.scan import Running, running_extrema
+from quoteloom.operators.snapshots import asof_latest
 from quoteloom.plans import storage
 from quoteloom.sources.tables import FIX_LINES_SCHEMA
 
@@ -57,3 +58,13 @@ def test_rows_are_summed_up_without_sorting(spark, monkeypatch):
     within = Window.partitionBy("k").orderBy("seq")
     plain = [F.max(runs[0].expr).over(within), F.min(runs[1].expr).over(within)]
     assert scanned.select("seq", "last", "first").exceptAll(quotes.select("seq", *plain)).isEmpty()
+
+
+def test_lookups_scan_an_instrument_by_the_minute(spark, monkeypatch):
+    summaries = []
+    monkeypatch.setattr(scan, "stored", lambda spark, df: summaries.append(df) or df)
+    facts = spark.range(120).selectExpr("'EURUSD' AS instrument", "id AS seq", "timestamp_seconds(id * 30) AS at", "id * 2 AS price")
+    probes = spark.range(3).selectExpr("'EURUSD' AS instrument", "id AS __probe_id", "timestamp_seconds(id * 1000) AS asked")
+    found = asof_latest(facts, probes, "instrument", "at", "asked", ["price"])
+    assert {r["__probe_id"]: r["__fact"] and r["__fact"].price for r in found.collect()} == {0: None, 1: 66, 2: 132}
+    assert summaries[0].agg(F.max("__rows")).first()[0] <= 3
