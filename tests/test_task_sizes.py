@@ -12,6 +12,7 @@ from quoteloom.operators.scan import Running, running_extrema
 from quoteloom.operators.snapshots import asof_latest
 from quoteloom.plans import storage
 from quoteloom.sources.tables import FIX_LINES_SCHEMA
+from quoteloom.sources.text import read_text_feeds
 
 START = dt.datetime(2026, 3, 2, 6)
 
@@ -68,3 +69,17 @@ def test_lookups_scan_an_instrument_by_the_minute(spark, monkeypatch):
     found = asof_latest(facts, probes, "instrument", "at", "asked", ["price"])
     assert {r["__probe_id"]: r["__fact"] and r["__fact"].price for r in found.collect()} == {0: None, 1: 66, 2: 132}
     assert summaries[0].agg(F.max("__rows")).first()[0] <= 3
+
+
+def test_text_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    lines = [f"{i} {'x' * (i % 7)}" for i in range(2000)]
+    (tmp_path / "a/1.txt").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # so that many tasks share the file
+    try:
+        numbered = read_text_feeds(spark, str(tmp_path))
+        assert numbered.rdd.getNumPartitions() > 5 and "row_number" not in _plan(numbered)
+        assert sorted((r.line_no, r.line) for r in numbered.collect()) == list(enumerate(lines, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
